@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import durations, kpis
-from hirelens.plans.context import Tables
+from hirelens.operators import audit_log, durations, integrity, kpis, quality
+from hirelens.plans.context import Tables, extract_clock
 
 
 def application_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +109,155 @@ def hires_by_duration(spark: SparkSession, root: str) -> DataFrame:
     """Joined applications ranked fastest first."""
     t = Tables(spark, root)
     return durations.hires_by_duration(t.hiring_events, t.candidates)
+
+
+def verifiable_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offers that a seal check can cover."""
+    return integrity.verifiable_offers(Tables(spark, root).hiring_events)
+
+
+def offer_verification_results(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed seal of every checkable offer against its stored hash (no log write)."""
+    return integrity.verify_offer_hashes(Tables(spark, root).hiring_events)
+
+
+def verification_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Checked, passed and failed offers."""
+    return integrity.verification_tally(Tables(spark, root).hiring_events)
+
+
+def failed_verifications(spark: SparkSession, root: str) -> DataFrame:
+    """Failing offers with shortened hashes."""
+    return integrity.failed_verifications(Tables(spark, root).hiring_events)
+
+
+def seal_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical payload and seal of every offer."""
+    return integrity.seal_offers(Tables(spark, root).hiring_events)
+
+
+def signed_offer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Directory of sealed signed offers by candidate name."""
+    t = Tables(spark, root)
+    return integrity.signed_offer_directory(t.hiring_events, t.candidates)
+
+
+def inspect_offers(spark: SparkSession, root: str, candidate_ids: list[str] | None = None) -> DataFrame:
+    """Field-by-field view of offers of the chosen candidates (all when none are chosen)."""
+    return integrity.inspect_offers(Tables(spark, root).hiring_events, candidate_ids)
+
+
+def reconcile_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status and flag of every application after reconciling with recomputed seals."""
+    return integrity.reconcile_status(Tables(spark, root).hiring_events)
+
+
+def status_reconciliation_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Applications whose stored label disagrees with the recomputed seal."""
+    return integrity.status_reconciliation_diff(Tables(spark, root).hiring_events)
+
+
+def payload_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that break the expected shape or disagree with their row."""
+    return integrity.payload_anomalies(Tables(spark, root).hiring_events)
+
+
+def offer_salary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Offered salary statistics per department."""
+    t = Tables(spark, root)
+    return integrity.offer_salary_stats(t.hiring_events, t.candidates)
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the checked hiring_events columns."""
+    return quality.null_profile(Tables(spark, root).hiring_events)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate ids on more than one application."""
+    return quality.duplicate_keys(Tables(spark, root).hiring_events)
+
+
+def stage_order_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Applications with a stage earlier than the one before it."""
+    return quality.stage_order_violations(Tables(spark, root).hiring_events)
+
+
+def data_freshness(spark: SparkSession, root: str, as_of=None,
+                   threshold_hrs: float = quality.FRESHNESS_THRESHOLD_HRS) -> DataFrame:
+    """Age of the newest application at ``as_of`` (default: the extract clock)."""
+    return quality.data_freshness(Tables(spark, root).hiring_events,
+                                  extract_clock(spark, root, as_of), threshold_hrs)
+
+
+def status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each stored status label."""
+    return quality.status_share(Tables(spark, root).hiring_events)
+
+
+def event_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Broken schema rules of hiring_events."""
+    return quality.event_constraint_violations(Tables(spark, root).hiring_events)
+
+
+def candidate_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Broken schema rules of candidates."""
+    return quality.candidate_constraint_violations(Tables(spark, root).candidates)
+
+
+def log_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Broken schema rules of verification_log."""
+    return quality.log_constraint_violations(Tables(spark, root).verification_log)
+
+
+def repeated_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Applications loaded more than once."""
+    return quality.repeated_applications(Tables(spark, root).hiring_events)
+
+
+def deduplicated_applications(spark: SparkSession, root: str) -> DataFrame:
+    """hiring_events with repeated loads reduced to their first load."""
+    return quality.deduplicated_applications(Tables(spark, root).hiring_events)
+
+
+def duplicate_candidate_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate rows sharing one normalised email."""
+    return quality.duplicate_candidate_emails(Tables(spark, root).candidates)
+
+
+def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Applications whose candidate has no candidates row."""
+    t = Tables(spark, root)
+    return quality.orphan_events(t.hiring_events, t.candidates)
+
+
+def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All data-quality checks as one table (no log write)."""
+    return quality.quality_report(Tables(spark, root).hiring_events,
+                                  extract_clock(spark, root, as_of))
+
+
+def recent_verifications(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The newest verification log rows."""
+    return audit_log.recent_verifications(Tables(spark, root).verification_log, n)
+
+
+def latest_verification_per_offer(spark: SparkSession, root: str) -> DataFrame:
+    """Latest logged outcome per offer."""
+    return audit_log.latest_verification_per_offer(Tables(spark, root).verification_log)
+
+
+def verification_result_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows where an offer's result changed from its previous check."""
+    return audit_log.verification_result_changes(Tables(spark, root).verification_log)
+
+
+def log_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Applications whose status contradicts their latest logged verification."""
+    t = Tables(spark, root)
+    return audit_log.log_status_mismatch(t.hiring_events, t.verification_log)
+
+
+def verification_log_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Verification activity per day."""
+    return audit_log.verification_log_daily(Tables(spark, root).verification_log)
