@@ -150,10 +150,16 @@ def weekly_trend(ev: DataFrame) -> DataFrame:
     with both times, of the exact difference, rounded once to 1 dp with halves
     away from zero.
     """
-    return (ev.groupBy(week_label("application_time").alias("week"))
-            .agg(F.count(F.lit(1)).alias("applications"), count_if(signed()).alias("offers_signed"),
-                 _mean_tth_1dp().alias("avg_tth_hours"))
-            .orderBy(F.col("week").asc_nulls_first()))
+    return weekly_trend_unordered(ev).orderBy(F.col("week").asc_nulls_first())
+
+
+def weekly_trend_unordered(ev: DataFrame) -> DataFrame:
+    """The weekly trend without the final sort (also usable on a stream)."""
+    agg = ev.groupBy(week_label("application_time").alias("week")).agg(
+        F.count(F.lit(1)).alias("applications"), count_if(signed()).alias("offers_signed"),
+        _sum_tth_micros().alias("_sum"), F.count(_tth_micros()).alias("_n"))
+    return agg.select("week", "applications", "offers_signed",
+                      mean_micros_to_hours_1dp(F.col("_sum"), F.col("_n")).alias("avg_tth_hours"))
 
 
 def department_breakdown(ev: DataFrame, cand: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import audit_log, durations, integrity, kpis, quality
+from hirelens.operators import (audit_log, decisions, distributions, durations, intake, integrity,
+                                kpis,
+                                quality)
 from hirelens.plans.context import Tables, extract_clock
 
 
@@ -261,3 +263,84 @@ def log_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def verification_log_daily(spark: SparkSession, root: str) -> DataFrame:
     """Verification activity per day."""
     return audit_log.verification_log_daily(Tables(spark, root).verification_log)
+
+
+def time_to_hire_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of time to hire."""
+    t = Tables(spark, root)
+    return distributions.time_to_hire_histogram(t.hiring_events, t.candidates, bins)
+
+
+def stage_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics per stage."""
+    t = Tables(spark, root)
+    return distributions.stage_duration_stats(t.hiring_events, t.candidates)
+
+
+def stage_duration_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-duration count, mean and median per department."""
+    t = Tables(spark, root)
+    return distributions.stage_duration_by_department(t.hiring_events, t.candidates)
+
+
+def time_to_hire_quantiles_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Exact time-to-hire quantiles per department."""
+    t = Tables(spark, root)
+    return distributions.time_to_hire_quantiles_by_department(t.hiring_events, t.candidates)
+
+
+def approx_time_to_hire_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate time-to-hire quantiles per department."""
+    t = Tables(spark, root)
+    return distributions.approx_time_to_hire_quantiles(t.hiring_events, t.candidates)
+
+
+def kpi_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Alert rules evaluated against the current KPIs and freshness."""
+    t = Tables(spark, root)
+    kpi = kpis.kpi_summary(t.hiring_events, t.candidates)
+    fresh = quality.data_freshness(t.hiring_events, extract_clock(spark, root, as_of))
+    return decisions.kpi_alerts(kpi, fresh, t.alert_rules)
+
+
+def metric_report(spark: SparkSession, root: str) -> DataFrame:
+    """The metric dictionary with current values."""
+    t = Tables(spark, root)
+    return decisions.metric_report(t.metric_dictionary, kpis.kpi_summary(t.hiring_events, t.candidates))
+
+
+def parse_application_intake(spark: SparkSession, root: str) -> DataFrame:
+    """The application intake with strictly parsed times."""
+    return intake.parse_application_intake(Tables(spark, root).application_intake)
+
+
+def application_intake_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Intake rows a load must refuse, with the reason."""
+    t = Tables(spark, root)
+    return intake.application_intake_rejects(t.application_intake, t.hiring_events)
+
+
+def incremental_application_load(spark: SparkSession, root: str, last_seq: int = 0,
+                                 as_of=None) -> DataFrame:
+    """Rows a load would append for intake after ``last_seq`` (no write)."""
+    t = Tables(spark, root)
+    return intake.incremental_application_load(t.hiring_events, t.application_intake, last_seq,
+                                               extract_clock(spark, root, as_of))
+
+
+def full_refresh_applications(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """hiring_events rebuilt from the application intake (no write)."""
+    return intake.rebuild_applications(Tables(spark, root).application_intake,
+                                       extract_clock(spark, root, as_of))
+
+
+def candidate_merge(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Candidates after insert-or-ignore of the candidate intake (no write)."""
+    t = Tables(spark, root)
+    return intake.candidate_merge(t.candidates, t.candidate_intake, extract_clock(spark, root, as_of))
+
+
+def offer_events(spark: SparkSession, root: str) -> DataFrame:
+    """The flat 15-column offer-events view that the CSV export writes."""
+    t = Tables(spark, root)
+    return durations.offer_events(t.hiring_events, t.candidates)
