@@ -160,7 +160,8 @@ def _record(spark: SparkSession, path: str, start: int, end: int, base: int, sta
 
 
 def incremental_application_load(spark: SparkSession, root: str, events_path: str, out_root: str,
-                                 as_of: dt.datetime | None = None) -> DataFrame:
+                                 as_of: dt.datetime | None = None,
+                                 stage_only: bool = False) -> DataFrame:
     """Append the next intake batch to the hiring_events table at ``events_path``, resumably.
 
     The batch is every intake row after the highest intake_seq already
@@ -169,7 +170,8 @@ def incremental_application_load(spark: SparkSession, root: str, events_path: st
     ``out_root``) and recorded as staged with its id base; then it is appended
     and recorded as committed. A rerun after a stop resumes a staged batch
     without appending it twice, because its rows and ids are fixed at staging.
-    Returns the rows appended by this call.
+    With ``stage_only`` the batch is staged and quarantined for review but not
+    appended; the next run commits it. Returns the batch's rows.
     """
     progress_path = _path(out_root, "load_progress")
     clock = as_of or dt.datetime.now().replace(microsecond=0)
@@ -200,6 +202,8 @@ def incremental_application_load(spark: SparkSession, root: str, events_path: st
                             _path(out_root, f"quarantine/batch={start}"))
         _record(spark, progress_path, start, end, base, "staged", clock)
         staged = spark.read.parquet(_path(out_root, f"staging/batch={start}"))
+        if stage_only:
+            return staged
     present = staged.join(events.select("event_id"), "event_id", "left_semi").count()
     total = staged.count()
     if present == 0:

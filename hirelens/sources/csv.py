@@ -25,6 +25,12 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# NULL is an empty unquoted field and the empty string is "" (quoted).
+WRITE_OPTIONS = {"nullValue": "", "emptyValue": '""'}
+# Spark's reader would turn both back into NULL. An unquoted empty field is
+# read as a NUL character that then counts as NULL, so "" stays empty text.
+READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a headered CSV folder (one part file with ``single_file``).
@@ -34,9 +40,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     partition order.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS, **WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV written by :func:`write_csv` under an explicit schema (never inferred)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **READ_OPTIONS).csv(path)

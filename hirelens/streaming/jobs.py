@@ -77,29 +77,26 @@ def start_application_ingest(stream: DataFrame, stored_events_path: str, sink_pa
 
     Event ids already stored at ``stored_events_path`` or accepted by an
     earlier micro-batch are known; a repeat is quarantined with its reason.
-    New ids continue above every known id. ``created_at`` is the time the
-    micro-batch is processed.
+    A new id is the stored maximum plus the row's intake_seq, unique because
+    intake_seq is. ``created_at`` is the time the micro-batch is processed.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = spark.read.schema(HIRING_EVENTS).parquet(stored_events_path).select("event_id")
+        stored = spark.read.schema(HIRING_EVENTS).parquet(stored_events_path).select("event_id")
+        known = stored
         earlier = _earlier_batches(spark, sink_path, batch_id)
         if earlier is not None:
             known = known.unionByName(earlier.select("event_id"))
-        classified = intake.classify_intake(batch, known).persist()
-        first_seq = classified.agg(F.min("intake_seq")).collect()[0][0]
-        if first_seq is None:
-            classified.unpersist()
-            return
-        base = classified.where(F.col("reason").isNull()).select("event_id").unionByName(known) \
-            .agg(F.max("event_id")).collect()[0][0] or 0
-        accepted = intake.accepted_applications(classified, F.lit(base), int(first_seq) - 1,
+        classified = intake.classify_intake(batch, known)
+        # New ids are the stored maximum plus the arrival key: fixed for every
+        # row whatever batch it lands in, so a replay or restart renumbers nothing.
+        base = F.coalesce(stored.select(F.max("event_id")).scalar(), F.lit(0))
+        accepted = intake.accepted_applications(classified, base, 0,
                                                 F.current_timestamp().cast("timestamp_ntz"))
         _write_batch_partition(accepted, sink_path, batch_id)
         _write_batch_partition(classified.where(F.col("reason").isNotNull())
                                .select("intake_seq", "event_id", "candidate_id", "reason"),
                                quarantine_path, batch_id)
-        classified.unpersist()
 
     return _start_foreach(stream, load, checkpoint, trigger)
 
