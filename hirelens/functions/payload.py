@@ -42,6 +42,7 @@ _WS = r"[ \t\n\r]*"
 _VALUE = r'(?:"[ !#-\[\]-~]*"|0|-?[1-9][0-9]*|true|false|null)'
 _PAIR = rf'"([A-Za-z0-9_]+)"{_WS}:{_WS}({_VALUE})'
 _PAIR_NC = rf'"[A-Za-z0-9_]+"{_WS}:{_WS}{_VALUE}'
+_NORM_PAIR = rf'"([A-Za-z0-9_]+)": ({_VALUE})'
 # A whole payload that the native path can canonicalise.
 NATIVE_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR_NC}(?:{_WS},{_WS}{_PAIR_NC})*)?{_WS}\}}{_WS}$"
 
@@ -66,16 +67,30 @@ def _parse_with_python(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["canonical", "keys", "vals"])
 
 
+def _native_canonical(payload: Column) -> Column:
+    """Canonical text of a native-path payload, without any per-element lambda.
+
+    Each pair's spacing is normalised to '"k": v' in one pass, the pair
+    strings are pulled out and sorted as plain strings, and joined. Sorting
+    whole pair strings orders them by key because the closing quote sorts
+    before every allowed key character and keys are distinct.
+    """
+    normalised = F.regexp_replace(payload, _PAIR, '"$1": $2')
+    pairs = F.regexp_extract_all(normalised, F.lit(_NORM_PAIR), 0)
+    return F.concat(F.lit("{"), F.array_join(F.array_sort(pairs), ", "), F.lit("}"))
+
+
+@F.pandas_udf(T.StringType())
+def _canonical_with_python(texts: pd.Series) -> pd.Series:
+    return pd.Series([_canonical_python(t)[0] for t in texts], dtype=object)
+
+
 def _parse_native(payload: Column) -> Column:
-    keys = F.regexp_extract_all(payload, F.lit(_PAIR), 1)
-    vals = F.regexp_extract_all(payload, F.lit(_PAIR), 2)
-    pairs = F.array_sort(F.arrays_zip(keys.alias("k"), vals.alias("v")))
-    body = F.array_join(
-        F.transform(pairs, lambda p: F.concat(F.lit('"'), p["k"], F.lit('": '), p["v"])), ", ")
+    canonical = _native_canonical(payload)
     return F.struct(
-        F.concat(F.lit("{"), body, F.lit("}")).alias("canonical"),
-        F.transform(pairs, lambda p: p["k"]).alias("keys"),
-        F.transform(pairs, lambda p: p["v"]).alias("vals"),
+        canonical.alias("canonical"),
+        F.regexp_extract_all(canonical, F.lit(_NORM_PAIR), 1).alias("keys"),
+        F.regexp_extract_all(canonical, F.lit(_NORM_PAIR), 2).alias("vals"),
     )
 
 
@@ -87,6 +102,14 @@ def native_eligible(payload: Column) -> Column:
         F.lit(False))
 
 
+def canonical_payload(payload: Column | str) -> Column:
+    """Canonical text of a payload; NULL when it is NULL or not a JSON object."""
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    native = native_eligible(payload)
+    fallback = _canonical_with_python(F.when(~native, payload))
+    return F.when(native, _native_canonical(payload)).otherwise(fallback)
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Parse payload text into ``struct<canonical, keys, vals>``.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.payload import (field_is_integer, field_number, field_string,
-                                        field_text, has_field, parse_payload, payload_hash)
+from hirelens.functions.payload import (canonical_payload, field_is_integer, field_number,
+                                        field_string, field_text, has_field, parse_payload,
+                                        payload_hash)
 from hirelens.functions.text import abbreviate
 from hirelens.operators.common import count_if, join_candidates
 from hirelens.schemas import PAYLOAD_FIELDS
@@ -32,7 +33,7 @@ def verifiable_offers(ev: DataFrame) -> DataFrame:
 
 def with_recomputed_hash(df: DataFrame, out: str = "actual_hash") -> DataFrame:
     """Add the SHA-256 of each row's canonical payload (NULL when it is not a JSON object)."""
-    return df.withColumn(out, payload_hash(parse_payload("offer_payload")["canonical"]))
+    return df.withColumn(out, payload_hash(canonical_payload("offer_payload")))
 
 
 def _result(actual: Column) -> Column:
@@ -78,10 +79,10 @@ def failed_verifications(ev: DataFrame) -> DataFrame:
 def seal_offers(ev: DataFrame) -> DataFrame:
     """Canonical text and SHA-256 of every offer payload; the seal is kept only for signed offers."""
     offers = ev.where(F.col("offer_payload").isNotNull()).withColumn(
-        "_p", parse_payload("offer_payload"))
-    digest = payload_hash(F.col("_p.canonical"))
+        "_canonical", canonical_payload("offer_payload"))
+    digest = payload_hash(F.col("_canonical"))
     return offers.select(
-        "event_id", "candidate_id", F.col("_p.canonical").alias("canonical_payload"),
+        "event_id", "candidate_id", F.col("_canonical").alias("canonical_payload"),
         digest.alias("payload_hash"),
         F.when(F.col("offer_signed_time").isNotNull(), digest).alias("sealed_hash"))
 
@@ -126,7 +127,7 @@ def inspect_offers(ev: DataFrame, candidate_ids: DataFrame | list[str] | None =
 def _recomputed_labels(df: DataFrame) -> DataFrame:
     """Add ``_new_status`` and ``_new_flag`` for checkable rows (NULL elsewhere)."""
     can_check = F.col("offer_signed_time").isNotNull() & F.col("offer_hash").isNotNull()
-    digest = payload_hash(parse_payload(F.when(can_check, F.col("offer_payload")))["canonical"])
+    digest = payload_hash(canonical_payload(F.when(can_check, F.col("offer_payload"))))
     passed = F.coalesce(digest == F.col("offer_hash"), F.lit(False))
     return df.withColumns({
         "_checkable": can_check,

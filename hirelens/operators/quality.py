@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.payload import parse_payload, payload_hash
+from hirelens.functions.payload import canonical_payload, payload_hash
 from hirelens.functions.timecalc import micros_between, tenths_of_hour
 from hirelens.operators.common import as_timestamp, count_if
 from hirelens.schemas import RESULTS, STAGES, STATUSES
@@ -208,7 +208,7 @@ def quality_report(ev: DataFrame, as_of: Column | str | dt.datetime) -> DataFram
     two small grouped aggregates appended to it.
     """
     can_check = F.col("offer_signed_time").isNotNull() & F.col("offer_hash").isNotNull()
-    digest = payload_hash(parse_payload(F.when(can_check, F.col("offer_payload")))["canonical"])
+    digest = payload_hash(canonical_payload(F.when(can_check, F.col("offer_payload"))))
     row = ev.agg(
         *[count_if(F.col(c).isNull()).alias(f"null:{c}") for c in NULL_PROFILE_COLUMNS],
         count_if(_stage_inversion()).alias("stage_order_violations"),
