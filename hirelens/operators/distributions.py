@@ -66,34 +66,35 @@ def stage_duration_stats(ev: DataFrame, cand: DataFrame) -> DataFrame:
     """Box-plot statistics of each stage duration over signed hires with all four durations.
 
     Quartiles interpolate at p * (n - 1); whiskers are the furthest values
-    within 1.5 IQR of the box and outliers are the values beyond them. The
-    per-stage fences, one row per stage, are broadcast back to the values.
+    within 1.5 IQR of the box and outliers are the values beyond them. Two
+    passes: the quartiles and fences (one row per stage, so broadcasting them
+    is bounded), then one aggregation for counts, extremes, whiskers and
+    outliers.
     """
     stage_h = _stage_hundredths()
     joined = join_candidates(ev.where(F.col("offer_signed_time").isNotNull()), cand, [])
     complete = joined.select(*[stage_h[s].alias(s) for s, _ in STAGE_NAMES]).dropna()
     long = complete.select(F.inline(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.col(s).alias("v")) for s, _ in STAGE_NAMES])))
-    summary = long.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.avg("v").alias("mean"), F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
-    summary = summary.select("stage", "n", "min", "max", "mean",
-                             F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                             F.col("_q")[2].alias("q3"))
+    quartiles = long.groupBy("stage").agg(
+        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q")).select(
+        "stage", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    fences = summary.select("stage", (F.col("q1") - 1.5 * iqr).alias("_lo"),
-                            (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    fences = quartiles.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"),
+                              (F.col("q3") + 1.5 * iqr).alias("_hi"))
     inside = F.col("v").between(F.col("_lo"), F.col("_hi"))
-    whiskers = long.join(F.broadcast(fences), "stage").groupBy("stage").agg(
+    out = long.join(F.broadcast(fences), "stage").groupBy("stage", "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.avg("v").alias("mean"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-        F.count(F.when(~inside, F.lit(1))).alias("outliers"))
-    out = summary.join(whiskers, "stage")
-    hours = [(F.col(c) / 100.0).alias(c) for c in ("min", "q1", "median", "q3", "max", "mean",
-                                                   "lower_whisker", "upper_whisker")]
-    return out.select("stage", "n", *hours, F.col("outliers").cast("long").alias("outliers")) \
-        .select("stage", "n", "min", "q1", "median", "q3", "max", "mean", "lower_whisker",
-                "upper_whisker", "outliers")
+        F.count(F.when(~inside, F.lit(1))).cast("long").alias("outliers"))
+    hours = {c: (F.col(c) / 100.0).alias(c) for c in ("min", "q1", "median", "q3", "max", "mean",
+                                                      "lower_whisker", "upper_whisker")}
+    return out.select("stage", "n", hours["min"], hours["q1"], hours["median"], hours["q3"],
+                      hours["max"], hours["mean"], hours["lower_whisker"], hours["upper_whisker"],
+                      "outliers")
 
 
 def stage_duration_by_department(ev: DataFrame, cand: DataFrame) -> DataFrame:
