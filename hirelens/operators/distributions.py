@@ -32,6 +32,12 @@ def _signed_hire_hundredths(ev: DataFrame, cand: DataFrame, keep: list[str]) ->
     return joined.select(*keep, tth_hundredths().alias("h"))
 
 
+def signed_hire_hours(ev: DataFrame, cand: DataFrame) -> DataFrame:
+    """Department and 2 dp time to hire (as ``h``, in hours) of every joined signed hire."""
+    values = _signed_hire_hundredths(ev, cand, ["department"])
+    return values.select("department", (F.col("h") / 100.0).alias("h"))
+
+
 def time_to_hire_histogram(ev: DataFrame, cand: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width bins of time to hire over signed hires, with mean and median markers.
 
