@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import (audit_log, decisions, distributions, durations, intake, integrity,
-                                kpis,
-                                quality)
+                                kpis, quality)
 from hirelens.plans.context import Tables, extract_clock
 
 
