@@ -57,8 +57,12 @@ def classify_intake(intake: DataFrame, stored_ids: DataFrame | None) -> DataFram
     """
     checked = intake.withColumn("reason", _row_reason())
     if stored_ids is not None:
-        existing = stored_ids.select("event_id").where(F.col("event_id").isNotNull()).distinct() \
-            .withColumn("_exists", F.lit(True))
+        # Only the batch's own ids are looked up: the stored ids are semi-joined
+        # against them, so the (much larger) stored side is filtered in place
+        # instead of being de-duplicated in full.
+        batch_ids = checked.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+        existing = (stored_ids.select("event_id").join(batch_ids, "event_id", "left_semi")
+                    .distinct().withColumn("_exists", F.lit(True)))
         checked = checked.join(existing, "event_id", "left").withColumn(
             "reason", F.when(F.col("reason").isNull() & F.col("_exists"), "event_id exists")
             .otherwise(F.col("reason"))).drop("_exists")
