@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import durations, integrity, intake, kpis, quality
+from hirelens.operators import decisions, durations, integrity, intake, kpis, quality
 from hirelens.plans.context import Tables, extract_clock
 from hirelens.schemas import HIRING_EVENTS
 from hirelens.session import work_dir
@@ -68,6 +68,27 @@ def export_offer_events(spark: SparkSession, root: str, path: str) -> DataFrame:
     return view
 
 
+def export_time_to_hire_detail(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the time-to-hire detail as CSV in application order (NULL times first, then event_id).
+
+    The rows are range-partitioned by that order, so reading the part files in
+    name order yields the rows in report order.
+    """
+    t = Tables(spark, root)
+    detail = durations.time_to_hire_detail(t.hiring_events, t.candidates)
+    csv.write_csv(detail, path)
+    return detail
+
+
+def export_metric_report(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the metric dictionary with current values as a single-file CSV and return it."""
+    t = Tables(spark, root)
+    report = _materialize(decisions.metric_report(
+        t.metric_dictionary, kpis.kpi_summary(t.hiring_events, t.candidates)))
+    csv.write_csv(report, path, single_file=True)
+    return report
+
+
 def offer_verification_run(spark: SparkSession, root: str, out_root: str, run_id: int,
                            as_of=None) -> DataFrame:
     """Re-verify every sealed signed offer and append each result to the verification log.

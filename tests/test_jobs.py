@@ -100,3 +100,20 @@ def test_writes_never_replace_the_source(spark, scratch_dir):
         jobs.reconcile_status(spark, root, f"{root}/hiring_events.parquet")
     out = jobs.reconcile_status(spark, root, os.path.join(scratch_dir, "reconciled"))
     assert out.count() == spark.read.parquet(f"{root}/hiring_events.parquet").count()
+
+
+def test_detail_csv_keeps_application_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "detail.csv")
+    detail = jobs.export_time_to_hire_detail(spark, data_root("odd"), path)
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    ids = []
+    for part in parts:
+        ids += [r.event_id for r in csv.read_csv(spark, os.path.join(path, part), detail.schema).collect()]
+    assert ids == [r.event_id for r in detail.collect()]
+
+
+def test_metric_report_csv_round_trip(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "metrics.csv")
+    report = jobs.export_metric_report(spark, data_root("sf0.01"), path)
+    assert rows(csv.read_csv(spark, path, report.schema)) == rows(report)
+    assert report.count() == 7
