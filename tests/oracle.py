@@ -14,7 +14,7 @@ TABLES = ("hiring_events", "candidates", "verification_log", "metric_snapshots",
           "metric_dictionary", "alert_rules", "candidate_intake", "application_intake")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
