@@ -1,13 +1,13 @@
 """Score texts for toxicity with a subsequence string kernel and a support vector machine.
 
-The kernel compares short strings by the character triples they share in order, gaps
-allowed; a triple counts less the longer the stretch that it spans. An insult
+The kernel compares short strings by the runs of four characters they share in order, gaps
+allowed; a run counts less the longer the stretch that it spans. An insult
 with a character put in, left out or a new ending therefore stays close to its
 plain form. Training happens on labelled sentences: a clean document makes all of its
 sentences clean, and a toxic document is toxic through the words that respond
 most. A fixed set of landmark words gives every word Nystroem features, on which
-a linear support vector machine is fitted. Its decision is a sum over triples, so
-it is folded into one table of triple weights, and scoring a word costs a few
+a linear support vector machine is fitted. Its decision is a sum over runs, so
+it is folded into one table of run weights, and scoring a word costs a few
 dozen look-ups instead of a kernel with every landmark.
 
 A document's score is a logistic function of its two strongest word responses, so
@@ -25,18 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\s]+"
-SPAN = 5
+SPAN = 6
 DECAY = 0.6
 WINDOW = 24
-CODES = 64
-GAPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
+GAPS = [(a, b, c) for c in range(3, SPAN) for b in range(2, c) for a in range(1, b)]
+TABLE = 2**20
 
 
 @dataclass
 class ToxicityModel:
-    """Triple weights and bias of the word classifier, and the logistic map of document scores."""
+    """Quad weights and bias of the word classifier, and the logistic map of document scores."""
 
-    triples: np.ndarray
+    quads: np.ndarray
     bias: float
     pooling: np.ndarray
 
@@ -60,24 +60,25 @@ def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.int32), np.array(owner)
 
 
-def _triples(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Triple codes of each row and their weights; weight 0 where a gap or the padding is hit."""
+def _quads(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Quad codes of each row and their weights; weight 0 where a gap or the padding is hit."""
     ids, weights = [], []
-    for a, b in GAPS:
-        x, y, z = codes[:, :WINDOW - b], codes[:, a:WINDOW - b + a], codes[:, b:]
-        ids.append((x * CODES + y) * CODES + z)
-        weights.append((DECAY ** (b - 2)) * ((x > 0) & (y > 0) & (z > 0)))
+    for a, b, c in GAPS:
+        parts = [codes[:, at:WINDOW - c + at].astype(np.uint32) for at in (0, a, b, c)]
+        code = ((parts[0] * 64 + parts[1]) * 64 + parts[2]) * 64 + parts[3]
+        ids.append(code * np.uint32(2654435761) >> np.uint32(12))
+        weights.append(np.float32(DECAY ** (c - 3)) * np.all([x > 0 for x in parts], axis=0))
     weights = np.concatenate(weights, 1)
     return np.concatenate(ids, 1), weights / np.maximum(np.sqrt((weights**2).sum(1, keepdims=True)), 1e-9)
 
 
-def word_responses(words: list[str], triples: np.ndarray, bias: float) -> np.ndarray:
+def word_responses(words: list[str], quads: np.ndarray, bias: float) -> np.ndarray:
     """Decision value of each word; a long word responds as its strongest part."""
     out = np.full(len(words), -np.inf)
     for start in range(0, len(words), 20_000):
         codes, owner = _characters(words[start:start + 20_000])
-        ids, weights = _triples(codes)
-        np.maximum.at(out, owner + start, (triples[ids] * weights).sum(1) + bias)
+        ids, weights = _quads(codes)
+        np.maximum.at(out, owner + start, (quads[ids] * weights).sum(1) + bias)
     return out
 
 
@@ -94,23 +95,23 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 400,
 
 
 def _kernel(a: tuple, b: tuple, chunk: int = 1000) -> np.ndarray:
-    """Subsequence kernel between two lists of words given by their triples."""
+    """Subsequence kernel between two lists of words given by their quads."""
     used, place = np.unique(b[0], return_inverse=True)
-    dense = np.zeros((len(used), len(b[0])))
+    dense = np.zeros((len(used), len(b[0])), np.float32)
     np.add.at(dense, (place.reshape(b[0].shape), np.arange(len(b[0]))[:, None]), b[1])
     out = np.empty((len(a[0]), len(b[0])))
     for s in range(0, len(a[0]), chunk):
         at = np.minimum(np.searchsorted(used, a[0][s:s + chunk]), len(used) - 1)
         hit = (used[at] == a[0][s:s + chunk]) * a[1][s:s + chunk]
-        spread = np.zeros((len(at), len(used)))
+        spread = np.zeros((len(at), len(used)), np.float32)
         row, column = np.nonzero(hit)
         np.add.at(spread, (row, at[row, column]), hit[row, column])
         out[s:s + chunk] = spread @ dense
     return out
 
 
-def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000, landmarks: int = 600,
-        rounds: int = 4, seed: int = 7) -> ToxicityModel:
+def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000, landmarks: int = 400,
+        rounds: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit on a bounded sample of ``labelled`` (text, toxic 0/1): at most ``max_documents`` rows a label.
 
     Only texts of up to ``max_chars`` characters are sampled, because the label of a short
@@ -124,9 +125,9 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000,
     bags = [sorted(set(t.lower().split())) for t in sample["text"]]
     toxic = sample["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(CODES**3), 0.0, np.array([0.0, 0.0, -3.0]))
+        return ToxicityModel(np.zeros(TABLE), 0.0, np.array([0.0, 0.0, -3.0]))
 
-    words, flat = np.unique([w for bag in bags for w in bag], return_inverse=True)
+    flat, words = pd.factorize(np.array([w for bag in bags for w in bag], dtype=object))
     owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
     bad = np.bincount(flat[toxic[owner]], minlength=len(words))
     good = np.bincount(flat[~toxic[owner]], minlength=len(words))
@@ -137,7 +138,7 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000,
     strong = np.argsort(-response, kind="stable")[:landmarks // 2]
     clean = rng.permutation(np.flatnonzero(good > 0))
     rank = np.arange(len(flat)) - np.searchsorted(owner, owner)
-    triples, bias = np.zeros(CODES**3), 0.0
+    quads, bias = np.zeros(TABLE), 0.0
     for step in range(rounds):
         # Words stand for the toxic sentences of each toxic text: first all that no clean text
         # has, then the three that respond most.
@@ -147,8 +148,8 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000,
         sure = lift[positives] > 0
         positives, times = positives[sure], times[sure]
         # Besides a sample, the clean words that were closest to being called toxic.
-        hard = clean[np.argsort(-response[clean], kind="stable")[:10_000]] if step else clean[:0]
-        negatives = np.unique(np.concatenate([clean[:15_000], hard]))
+        hard = clean[np.argsort(-response[clean], kind="stable")[:4_000]] if step else clean[:0]
+        negatives = np.unique(np.concatenate([clean[:8_000], hard]))
         negatives = negatives[lift[negatives] < 2]
         if step:
             strong = positives[np.argsort(-times * (response[positives] > 0), kind="stable")[:landmarks // 2]]
@@ -156,21 +157,21 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000,
                                           clean[:landmarks // 4]]))
 
         def features(index: np.ndarray) -> tuple:
-            codes, part = _characters([str(words[i])[:WINDOW - 2] for i in index])
+            codes, part = _characters([words[i][:WINDOW - 2] for i in index])
             first = np.unique(part, return_index=True)[1]
-            return _triples(codes[first])
+            return _quads(codes[first])
 
-        mark_triples = features(marks)
-        values, vectors = np.linalg.eigh(_kernel(mark_triples, mark_triples))
+        mark_quads = features(marks)
+        values, vectors = np.linalg.eigh(_kernel(mark_quads, mark_quads))
         kept = values > 1e-6 * values[-1]
         whiten = vectors[:, kept] / np.sqrt(values[kept])
         rows = np.concatenate([positives, negatives])
         y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
-        weight = np.concatenate([0.3 * times / times.sum(), np.full(len(negatives), 1 / len(negatives))])
-        w, bias = _fit_svm(_kernel(features(rows), mark_triples) @ whiten, y, weight)
-        triples = np.zeros(CODES**3)
-        np.add.at(triples, mark_triples[0], mark_triples[1] * (whiten @ w)[:, None])
-        response = word_responses([str(x) for x in words], triples, bias)
+        weight = np.concatenate([1.0 * times / times.sum(), np.full(len(negatives), 1 / len(negatives))])
+        w, bias = _fit_svm(_kernel(features(rows), mark_quads) @ whiten, y, weight)
+        quads = np.zeros(TABLE)
+        np.add.at(quads, mark_quads[0], mark_quads[1] * (whiten @ w)[:, None])
+        response = word_responses(list(words), quads, bias)
 
     top = _top_two(response[flat], owner, len(bags))
     x, y = np.hstack([top, np.ones((len(top), 1))]), toxic.astype(float)
@@ -180,7 +181,7 @@ def fit(labelled: DataFrame, max_documents: int = 6000, max_chars: int = 12_000,
         p = 1 / (1 + np.exp(-x @ pooling))
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3)
         pooling = pooling + np.linalg.solve(curve, x.T @ (weight * (y - p)) - 1e-3 * pooling)
-    return ToxicityModel(triples, float(bias), pooling)
+    return ToxicityModel(quads, float(bias), pooling)
 
 
 def _top_two(response: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -213,7 +214,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             new = list(set().union(*split) - known.keys())
             if len(known) > 1_000_000:
                 known, new = {}, list(set().union(*split))
-            known.update(zip(new, np.clip(word_responses(new, m.triples, m.bias), -3, 3).tolist()))
+            known.update(zip(new, np.clip(word_responses(new, m.quads, m.bias), -3, 3).tolist()))
             for i, bag in enumerate(split):
                 best = sorted(map(known.__getitem__, bag), reverse=True)[:2]
                 out[i, :len(best)] = best
