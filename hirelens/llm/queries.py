@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.llm import decontamination, exact_dedup, jaccard_join, mixture
+from hirelens.llm import (
+    decontamination, exact_dedup, jaccard_join, main_text, mixture, token_shards, toxicity, warc)
+from hirelens.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,3 +34,30 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its shingle count and its group of near copies."""
     return jaccard_join.jaccard_components(_table(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, root, "pages"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page after a round trip through WARC files, with its record type."""
+    folder = new_folder(spark, "warc")
+    warc.write_warc(_table(spark, root, "pages"), folder)
+    return warc.read_captures(spark, folder, payloads=False).select(
+        "page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
+
+
+def token_order(spark: SparkSession, root: str) -> DataFrame:
+    """Where each token sequence of the documents lies in the training order."""
+    return token_shards.write_training_order(_table(spark, root, "documents"))[0]
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out from training."""
+    docs, held_out = _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
