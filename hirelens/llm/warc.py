@@ -8,6 +8,7 @@ WARC-Concurrent-To.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -72,7 +73,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
              .agg(F.min("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1"))
     (pages.join(first, "sha1", "left").select("page_id", "url", "html", "first_page")
      .mapInPandas(_captures, "value binary").select(F.col("value").cast("string").alias("value"))
-     .write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def _parse(keep_payload: bool):
@@ -80,7 +81,7 @@ def _parse(keep_payload: bool):
         columns = [f.split()[0] for f in FIELDS.split(", ")]
         for batch in batches:
             for content in batch["content"]:
-                rows, at = [], 0
+                content, rows, at = gzip.decompress(content), [], 0
                 while (end := content.find(b"\r\n\r\n", at)) >= 0:
                     lines = content[at:end].decode().split("\r\n")[1:]
                     h = dict(line.split(": ", 1) for line in lines)
