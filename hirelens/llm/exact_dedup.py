@@ -88,7 +88,8 @@ def deduplicate(spark: SparkSession, path: str, digest: Callable[[Column], Colum
                        .otherwise(F.col("keep.doc_id")).alias("keep_id"),
                        F.coalesce("group_size", F.lit(1)).alias("group_size")))
 
-    hits = docs.select("doc_id", text.alias("text"), digest(F.col("text")).alias("digest")).join(repeated, "digest")
+    hits = materialise(docs.select("doc_id", text.alias("text"), digest(F.col("text")).alias("digest"))
+                       .join(repeated, "digest"), "digest-hits")
     stays = F.col("doc_id").eqNullSafe(F.col("keep.doc_id"))
     keepers = (hits.where(stays).groupBy("digest").agg(F.min("text").alias("kept_text")))
     clashing = materialise(
