@@ -110,6 +110,25 @@ def _kernel(a: tuple, b: tuple, chunk: int = 1000) -> np.ndarray:
     return out
 
 
+def _fit_words(words: np.ndarray, positives: np.ndarray, times: np.ndarray, negatives: np.ndarray,
+               marks: np.ndarray) -> tuple[np.ndarray, float]:
+    """Run weights and bias that separate positive from negative words, with ``marks`` as landmarks."""
+    def features(index: np.ndarray) -> tuple:
+        codes, part = _characters([words[i][:WINDOW - 2] for i in index])
+        return _quads(codes[np.unique(part, return_index=True)[1]])
+
+    landmarks = features(marks)
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks))
+    kept = values > 1e-6 * values[-1]
+    whiten = vectors[:, kept] / np.sqrt(values[kept])
+    y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
+    weight = np.concatenate([times / times.sum(), np.full(len(negatives), 1 / len(negatives))])
+    w, bias = _fit_svm(_kernel(features(np.concatenate([positives, negatives])), landmarks) @ whiten, y, weight)
+    table = np.zeros(TABLE)
+    np.add.at(table, landmarks[0], landmarks[1] * (whiten @ w)[:, None])
+    return table, bias
+
+
 def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000, landmarks: int = 400,
         rounds: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit on a bounded sample of ``labelled`` (text, toxic 0/1): at most ``max_documents`` rows a label.
@@ -155,24 +174,18 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000,
             strong = positives[np.argsort(-times * (response[positives] > 0), kind="stable")[:landmarks // 2]]
         marks = np.unique(np.concatenate([strong, negatives[np.argsort(-good[negatives], kind="stable")[:landmarks // 4]],
                                           clean[:landmarks // 4]]))
-
-        def features(index: np.ndarray) -> tuple:
-            codes, part = _characters([words[i][:WINDOW - 2] for i in index])
-            first = np.unique(part, return_index=True)[1]
-            return _quads(codes[first])
-
-        mark_quads = features(marks)
-        values, vectors = np.linalg.eigh(_kernel(mark_quads, mark_quads))
-        kept = values > 1e-6 * values[-1]
-        whiten = vectors[:, kept] / np.sqrt(values[kept])
-        rows = np.concatenate([positives, negatives])
-        y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
-        weight = np.concatenate([1.0 * times / times.sum(), np.full(len(negatives), 1 / len(negatives))])
-        w, bias = _fit_svm(_kernel(features(rows), mark_quads) @ whiten, y, weight)
-        quads = np.zeros(TABLE)
-        np.add.at(quads, mark_quads[0], mark_quads[1] * (whiten @ w)[:, None])
+        quads, bias = _fit_words(words, positives, times, negatives, marks)
         response = word_responses(list(words), quads, bias)
 
+    # The map to scores is fitted on responses of models that have not seen the word.
+    side = np.arange(len(words)) % 2
+    for half in (0, 1):
+        seen = side[positives] != half
+        if seen.any():
+            part = _fit_words(words, positives[seen], times[seen], negatives[side[negatives] != half],
+                              marks[side[marks] != half])
+            response[side == half] = word_responses(list(words[side == half]), *part)
+
     top = _top_two(response[flat], owner, len(bags))
     x, y = np.hstack([top, np.ones((len(top), 1))]), toxic.astype(float)
     weight = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
