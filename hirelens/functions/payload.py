@@ -43,8 +43,9 @@ _VALUE = r'(?:"[ !#-\[\]-~]*"|0|-?[1-9][0-9]*|true|false|null)'
 _PAIR = rf'"([A-Za-z0-9_]+)"{_WS}:{_WS}({_VALUE})'
 _PAIR_NC = rf'"[A-Za-z0-9_]+"{_WS}:{_WS}{_VALUE}'
 _NORM_PAIR = rf'"([A-Za-z0-9_]+)": ({_VALUE})'
-# A whole payload that the native path can canonicalise.
-NATIVE_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR_NC}(?:{_WS},{_WS}{_PAIR_NC})*)?{_WS}\}}{_WS}$"
+# A whole payload that the native path can canonicalise. The possessive repetition
+# matches in a loop, where a plain one recurses for each pair and overflows on wide payloads.
+NATIVE_OBJECT = rf"^{_WS}\{{{_WS}(?:{_PAIR_NC}(?:{_WS},{_WS}{_PAIR_NC})*+)?{_WS}\}}{_WS}$"
 
 
 def _canonical_python(text: str | None) -> tuple[str | None, list | None, list | None]:

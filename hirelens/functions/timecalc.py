@@ -47,24 +47,15 @@ def hours_2dp(start: Column | str, end: Column | str) -> Column:
     return hundredths_of_hour(micros_between(start, end)) / 100.0
 
 
-def hours_1dp(start: Column | str, end: Column | str) -> Column:
-    """Hours from ``start`` to ``end`` rounded to 1 dp, halves away from zero."""
-    return tenths_of_hour(micros_between(start, end)) / 10.0
-
-
-def hours_exact(start: Column | str, end: Column | str) -> Column:
-    """Unrounded hours from ``start`` to ``end`` as a double."""
-    return micros_between(start, end) / float(MICROS_PER_HOUR)
-
-
 def mean_micros_to_hours_1dp(sum_micros: Column, n: Column) -> Column:
     """Mean duration in hours from a decimal sum of microseconds and a count.
 
-    Rounded once to 1 dp with halves away from zero, in decimal arithmetic;
+    Rounded once to 1 dp with halves away from zero, in whole numbers;
     NULL when ``n`` is zero.
     """
-    mean_hours = F.try_divide(sum_micros, n.cast("decimal(20,0)") * MICROS_PER_HOUR)
-    return F.round(mean_hours, 1).cast("double")
+    whole_hours = n.cast("decimal(20,0)") * MICROS_PER_HOUR
+    tenths = F.call_function("div", F.abs(sum_micros) * 20 + whole_hours, whole_hours * 2) / 10.0
+    return F.when(n > 0, F.when(sum_micros < 0, -tenths).otherwise(tenths))
 
 
 def week_label(ts: Column | str) -> Column:
@@ -86,7 +77,7 @@ def month_label(ts: Column | str) -> Column:
 
 
 # Accepted stage-time text: date, 'T' or one space, time, optional 1-6 digit fraction.
-ISO_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
+ISO_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?\z"
 
 
 def parse_iso_time(text: Column | str) -> Column:

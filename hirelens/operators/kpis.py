@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.numeric import (hundredths_stat_1dp_half_even, percent_exact,
+from hirelens.functions.numeric import (mean_hundredths_1dp_half_even, hundredths_stat_1dp_half_even, percent_exact,
                                         percent_half_even)
 from hirelens.functions.timecalc import (MICROS_PER_HOUR, mean_micros_to_hours_1dp,
                                          micros_between, month_label, week_label)
@@ -110,12 +110,11 @@ def kpi_summary(ev: DataFrame, cand: DataFrame) -> DataFrame:
         count_if(tampered()).alias("tampered_count"),
         F.sum(h.cast("decimal(38,0)")).alias("_sum"), F.count(h).alias("_n"),
         F.percentile(h, 0.5).alias("_median"), F.min(h).alias("_min"), F.max(h).alias("_max"))
-    mean = F.try_divide(F.col("_sum"), F.col("_n").cast("decimal(20,0)"))
     return agg.select(
         "total_candidates", "signed_count", "verified_count", "tampered_count",
         percent_half_even(F.col("signed_count"), F.col("total_candidates")).alias("signed_pct"),
         percent_half_even(F.col("verified_count"), F.col("total_candidates")).alias("verified_pct"),
-        hundredths_stat_1dp_half_even(mean).alias("avg_tth_hours"),
+        mean_hundredths_1dp_half_even(F.col("_sum"), F.col("_n")).alias("avg_tth_hours"),
         hundredths_stat_1dp_half_even(F.col("_median")).alias("median_tth_hours"),
         hundredths_stat_1dp_half_even(F.col("_min")).alias("fastest_hrs"),
         hundredths_stat_1dp_half_even(F.col("_max")).alias("slowest_hrs"))

@@ -21,6 +21,7 @@ from hirelens.plans.context import Tables, extract_clock
 from hirelens.schemas import HIRING_EVENTS
 from hirelens.session import work_dir
 from hirelens.sources import csv, writers
+from hirelens.sources.tables import table_path
 
 
 def _path(root: str, name: str) -> str:
@@ -45,7 +46,7 @@ def kpi_run(spark: SparkSession, root: str, out_root: str, run_id: int, as_of=No
     t = Tables(spark, root)
     clock = extract_clock(spark, root, as_of)
     summary = _materialize(kpis.kpi_summary(t.hiring_events, t.candidates))
-    writers.append_metric_snapshot(summary, _path(out_root, "metric_snapshots"), run_id, clock)
+    writers.append_metric_snapshot(summary, table_path(out_root, "metric_snapshots"), run_id, clock)
     csv.write_csv(durations.time_to_hire_detail(t.hiring_events, t.candidates),
                   _path(out_root, "time_to_hire_detail.csv"))
     csv.write_csv(t.metric_dictionary, _path(out_root, "metric_dictionary.csv"), single_file=True)
@@ -98,7 +99,7 @@ def offer_verification_run(spark: SparkSession, root: str, out_root: str, run_id
     """
     t = Tables(spark, root)
     results = _materialize(integrity.verify_offer_hashes(t.hiring_events))
-    writers.append_verification_log(results, _path(out_root, "verification_log"), run_id,
+    writers.append_verification_log(results, tabletable_path(out_root, "verification_log"),
                                     extract_clock(spark, root, as_of))
     return results
 
@@ -150,14 +151,14 @@ def full_refresh_load(spark: SparkSession, root: str, out_root: str, as_of=None)
     base = F.coalesce(classified.where(F.col("reason").isNull())
                       .select(F.max("event_id")).scalar(), F.lit(0))
     events = intake.accepted_applications(classified, base, 0, clock)
-    writers.write_table(cands, _path(out_root, "candidates"))
-    writers.write_table(events, _path(out_root, "hiring_events"))
-    writers.write_table(writers.empty_verification_log(spark), _path(out_root, "verification_log"))
-    writers.write_table(writers.empty_metric_snapshots(spark), _path(out_root, "metric_snapshots"))
+    writers.write_table(cands, table_path(out_root, "candidates"))
+    writers.write_table(events, table_path(out_root, "hiring_events"))
+    writers.write_table(writers.empty_verification_log(spark), table_path(out_root, "verification_log"))
+    writers.write_table(writers.empty_metric_snapshots(spark), table_path(out_root, "metric_snapshots"))
     writers.write_table(classified.where(F.col("reason").isNotNull()),
                         _path(out_root, "rejected_applications"))
-    new_events = spark.read.parquet(_path(out_root, "hiring_events"))
-    new_cands = spark.read.parquet(_path(out_root, "candidates"))
+    new_events = spark.read.parquet(table_path(out_root, "hiring_events"))
+    new_cands = spark.read.parquet(table_path(out_root, "candidates"))
     csv.write_csv(durations.offer_events(new_events, new_cands), _path(out_root, "offer_events.csv"))
     return new_events
 
@@ -225,11 +226,9 @@ def incremental_application_load(spark: SparkSession, root: str, events_path: st
         staged = spark.read.parquet(_path(out_root, f"staging/batch={start}"))
         if stage_only:
             return staged
-    present = staged.join(events.select("event_id"), "event_id", "left_semi").count()
-    total = staged.count()
-    if present == 0:
-        staged.select(*HIRING_EVENTS.fieldNames()).write.mode("append").parquet(events_path)
-    elif present != total:
-        raise RuntimeError(f"batch starting after {start} is partly appended; repair {events_path}")
+    # An append that stopped halfway has stored some of these rows already.
+    missing = _materialize(staged.join(events.select("event_id"), "event_id", "left_anti"))
+    if not missing.isEmpty():
+        missing.select(*HIRING_EVENTS.fieldNames()).write.mode("append").parquet(events_path)
     _record(spark, progress_path, start, end, base, "committed", clock)
     return staged

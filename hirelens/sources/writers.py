@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.common import as_timestamp
 from hirelens.schemas import METRIC_SNAPSHOTS, VERIFICATION_LOG
 
-# A log id is run_id * LOG_ID_STRIDE + event_id, unique across runs while event ids stay below it.
-LOG_ID_STRIDE = 10 ** 12
-
-
-def verification_log_rows(results: DataFrame, run_id: int, as_of: Column | str | dt.datetime) -> DataFrame:
-    """Seal-check results shaped as verification_log rows of one run."""
+def verification_log_rows(results: DataFrame, last_log_id: int, as_of: Column | str | dt.datetime) -> DataFrame:
+    """Seal-check results shaped as verification_log rows, numbered above ``last_log_id``."""
     return results.select(
-        (F.lit(run_id).cast("long") * LOG_ID_STRIDE + F.col("event_id")).alias("log_id"),
+        (F.lit(last_log_id).cast("long") + F.col("event_id")).alias("log_id"),
         "candidate_id", "job_id", as_timestamp(as_of).alias("verified_at"),
         "expected_hash", "actual_hash", "result", "notes")
 
 
-def append_verification_log(results: DataFrame, path: str, run_id: int,
-                            as_of: Column | str | dt.datetime) -> None:
+def append_verification_log(results: DataFrame, path: str, as_of: Column | str | dt.datetime) -> None:
     """Append one run's seal-check results to the verification log, partitioned by check date."""
-    rows = verification_log_rows(results, run_id, as_of)
+    try:
+        stored = results.sparkSession.read.schema(VERIFICATION_LOG).parquet(path)
+        last = stored.agg(F.max("log_id")).first()[0] or 0
+    except AnalysisException:
+        last = 0
+    rows = verification_log_rows(results, last, as_of)
     (rows.withColumn("check_date", F.to_date("verified_at"))
      .write.mode("append").partitionBy("check_date").parquet(path))
 

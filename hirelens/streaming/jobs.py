@@ -48,7 +48,11 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 
 def _table_stream(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    return read_stream(spark, root, schema, glob=f"{table}.parquet")
+    """Stream a stored table, be it a folder of part files or a single file.
+
+    Spark takes a plain path for a folder; a glob that names just this table fits both.
+    """
+    return read_stream(spark, f"{table_path(root, table)[:-1]}[t]", schema)
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

@@ -36,7 +36,7 @@ def test_offer_events_csv_round_trip(spark, scratch_dir):
 
 def test_kpi_run_writes_history_and_reports(spark, scratch_dir):
     summary = jobs.kpi_run(spark, data_root("sf0.01"), scratch_dir, run_id=7, as_of=AS_OF)
-    snap = spark.read.parquet(os.path.join(scratch_dir, "metric_snapshots")).collect()
+    snap = spark.read.parquet(os.path.join(scratch_dir, "metric_snapshots.parquet")).collect()
     assert len(snap) == 1 and snap[0].snapshot_id == 7
     assert snap[0].total_candidates == summary.collect()[0].total_candidates
     detail = csv.read_csv(spark, os.path.join(scratch_dir, "time_to_hire_detail.csv"),
@@ -48,7 +48,7 @@ def test_verification_runs_append_unique_log_ids(spark, scratch_dir):
     root = data_root("odd")
     first = jobs.offer_verification_run(spark, root, scratch_dir, run_id=1, as_of=AS_OF)
     jobs.quality_run(spark, root, scratch_dir, run_id=2, as_of=AS_OF)
-    log = spark.read.parquet(os.path.join(scratch_dir, "verification_log"))
+    log = spark.read.parquet(os.path.join(scratch_dir, "verification_log.parquet"))
     assert log.count() == 2 * first.count()
     assert log.select("log_id").distinct().count() == log.count()
 
@@ -86,10 +86,10 @@ def test_full_refresh_is_repeatable(spark, scratch_dir):
     second = os.path.join(scratch_dir, "b")
     jobs.full_refresh_load(spark, root, first, AS_OF)
     jobs.full_refresh_load(spark, root, second, AS_OF)
-    for table in ("candidates", "hiring_events", "rejected_applications"):
+    for table in ("candidates.parquet", "hiring_events.parquet", "rejected_applications"):
         assert rows(spark.read.parquet(f"{first}/{table}")) == rows(spark.read.parquet(f"{second}/{table}"))
-    assert spark.read.parquet(f"{first}/verification_log").count() == 0
-    events = spark.read.parquet(f"{first}/hiring_events")
+    assert spark.read.parquet(f"{first}/verification_log.parquet").count() == 0
+    events = spark.read.parquet(f"{first}/hiring_events.parquet")
     assert events.select("event_id").distinct().count() == events.count()
     assert events.where(F.col("created_at") != F.lit(AS_OF)).count() == 0
 
@@ -117,3 +117,19 @@ def test_metric_report_csv_round_trip(spark, scratch_dir):
     report = jobs.export_metric_report(spark, data_root("sf0.01"), path)
     assert rows(csv.read_csv(spark, path, report.schema)) == rows(report)
     assert report.count() == 7
+
+
+def test_incremental_load_completes_a_half_done_append(spark, scratch_dir):
+    root = data_root("odd")
+    events = _events_table(spark, root, os.path.join(scratch_dir, "events"))
+    before = spark.read.parquet(events).count()
+    out = os.path.join(scratch_dir, "load")
+    staged = jobs.incremental_application_load(spark, root, events, out, AS_OF, stage_only=True)
+    staged.limit(3).select(*HIRING_EVENTS.fieldNames()).write.mode("append").parquet(events)
+    jobs.incremental_application_load(spark, root, events, out, AS_OF)
+    assert spark.read.parquet(events).count() == before + staged.count()
+
+
+def test_reports_read_what_a_full_refresh_writes(spark, scratch_dir):
+    jobs.full_refresh_load(spark, data_root("odd"), scratch_dir, AS_OF)
+    assert reports.kpi_summary(spark, scratch_dir).first().total_candidates > 0
