@@ -82,7 +82,7 @@ def word_responses(words: list[str], quads: np.ndarray, bias: float) -> np.ndarr
     return out
 
 
-def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 400, penalty: float = 1e-5):
+def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 250, penalty: float = 1e-5):
     """Linear support vector machine with squared hinge loss, by accelerated gradient steps."""
     x1 = np.hstack([x, np.ones((len(x), 1))])
     rate = 1 / (2 * np.linalg.norm(x1 * np.sqrt(weight / weight.sum())[:, None], 2) ** 2 + penalty)
@@ -129,7 +129,7 @@ def _fit_words(words: np.ndarray, positives: np.ndarray, times: np.ndarray, nega
     return table, bias
 
 
-def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000, landmarks: int = 400,
+def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000, landmarks: int = 320,
         rounds: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit on a bounded sample of ``labelled`` (text, toxic 0/1): at most ``max_documents`` rows a label.
 
@@ -141,6 +141,11 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000,
             .select("text", "toxic").withColumn("_order", F.xxhash64("text", F.lit(seed))))
     sample = pd.concat([pool.where(F.col("toxic") == label).orderBy("_order").limit(size).toPandas()
                         for label, size in ((1, max_documents // 2), (0, max_documents))])
+    return fit_sample(sample, landmarks, rounds, seed)
+
+
+def fit_sample(sample: pd.DataFrame, landmarks: int = 320, rounds: int = 3, seed: int = 7) -> ToxicityModel:
+    """Fit on all rows of ``sample`` (text, toxic 0/1)."""
     bags = [sorted(set(t.lower().split())) for t in sample["text"]]
     toxic = sample["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
@@ -164,11 +169,11 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000,
         order = np.lexsort((-response[flat], owner))
         picked = flat[toxic[owner]] if step == 0 else flat[order[(rank < 3) & toxic[owner]]]
         positives, times = np.unique(picked[good[picked] == 0] if step == 0 else picked, return_counts=True)
-        sure = lift[positives] > 0
+        sure = np.isin(positives, positives[np.argsort(-response[positives], kind="stable")[:3000]]) & (lift[positives] > 2)
         positives, times = positives[sure], times[sure]
         # Besides a sample, the clean words that were closest to being called toxic.
-        hard = clean[np.argsort(-response[clean], kind="stable")[:4_000]] if step else clean[:0]
-        negatives = np.unique(np.concatenate([clean[:8_000], hard]))
+        hard = clean[np.argsort(-response[clean], kind="stable")[:2_000]] if step else clean[:0]
+        negatives = np.unique(np.concatenate([clean[:6_000], hard]))
         negatives = negatives[lift[negatives] < 2]
         if step:
             strong = positives[np.argsort(-times * (response[positives] > 0), kind="stable")[:landmarks // 2]]
@@ -188,7 +193,7 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000,
 
     top = _top_two(response[flat], owner, len(bags))
     x, y = np.hstack([top, np.ones((len(top), 1))]), toxic.astype(float)
-    weight = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
+    weight = np.full(len(y), 1 / len(y))
     pooling = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ pooling))
