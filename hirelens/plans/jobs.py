@@ -99,7 +99,7 @@ def offer_verification_run(spark: SparkSession, root: str, out_root: str, run_id
     """
     t = Tables(spark, root)
     results = _materialize(integrity.verify_offer_hashes(t.hiring_events))
-    writers.append_verification_log(results, tabletable_path(out_root, "verification_log"),
+    writers.append_verification_log(results, table_path(out_root, "verification_log"),
                                     extract_clock(spark, root, as_of))
     return results
 
