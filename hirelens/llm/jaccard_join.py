@@ -8,7 +8,7 @@ a shingle, by a signature tree over each block (see ``signature_tree``):
    so a block of near copies costs about one link a member.
 2. Blocks by prefix shingles. Similar sets are certain to share one of the few
    smallest hashes of each, so what step 1 missed is found here. Only blocks that
-   still hold several components are looked at.
+   still hold several components are looked at, and one of those with the same members.
 
 A block with very many sets is split among tasks.
 """
@@ -31,8 +31,10 @@ SHINGLE = 3
 PERCENT = 90
 BLOCK_ROWS = 2000
 HUBS = 16
+LARGE = 512  # Larger sets also get a parity map.
 
-SUMMARY = "doc_id bigint, n bigint, set_id bigint, keys array<bigint>, prefix array<bigint>, bitmap binary"
+SUMMARY = ("doc_id bigint, n bigint, set_id bigint, keys array<bigint>, prefix array<bigint>, bitmap binary, "
+           "parity binary")
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -47,18 +49,29 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(i, j - i), texts[i:j]
 
 
+def _set_ids(n: np.ndarray, scrambled: np.ndarray) -> np.ndarray:
+    """An id for each set, from its size and the scrambled hashes of its shingles; 0 for empty sets."""
+    full, ids = np.flatnonzero(n), np.zeros(len(n), np.uint64)
+    if len(full):
+        ids[full] = mix(np.add.reduceat(scrambled, (np.cumsum(n) - n)[full]) + n[full].astype(np.uint64))
+    return ids
+
+
+def _scramble(h: np.ndarray) -> np.ndarray:
+    return mix(h ^ np.uint64(0x5851F42D4C957F2D))
+
+
 def _summaries(width: int, percent: int):
-    """For each text: set size, an id of the set, two min-hashes, its prefix shingles and its bitmap."""
+    """For each text: set size, an id of the set, two min-hashes, its prefix shingles and its bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _texts(batches):
             doc, h = shingle_sets(texts, width)
             n = np.bincount(doc, minlength=len(texts))
             full = np.flatnonzero(n)
             start = (np.cumsum(n) - n)[full]
-            other = mix(h ^ np.uint64(0x5851F42D4C957F2D))
-            set_id, second = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
+            other = _scramble(h)
+            set_id, second = _set_ids(n, other), np.zeros(len(n), np.uint64)
             if len(full):
-                set_id[full] = mix(np.add.reduceat(other, start) + n[full].astype(np.uint64))
                 second[full] = np.minimum.reduceat(other, start)
             first = np.zeros(len(n), np.uint64)
             first[full] = h[start]
@@ -66,41 +79,45 @@ def _summaries(width: int, percent: int):
             within = np.arange(len(h)) - np.repeat((np.cumsum(n) - n), n)
             prefix = h[within < np.repeat(size, n)]
             maps = signature_tree.bitmaps(doc, other, len(n))
+            parity = signature_tree.parity_maps(doc, other, len(n))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(n), pa.array(set_id.view(np.int64)),
                 _lists(np.stack([first, second], 1).ravel(), np.full(len(n), 2)), _lists(prefix, size),
-                pa.array([maps[i].tobytes() for i in range(len(n))], pa.binary())],
-                names=["doc_id", "n", "set_id", "keys", "prefix", "bitmap"])
+                pa.array([m.tobytes() for m in maps], pa.binary()),
+                pa.array([m.tobytes() if k > LARGE else b"" for m, k in zip(parity, n)], pa.binary())],
+                names=["doc_id", "n", "set_id", "keys", "prefix", "bitmap", "parity"])
     return run
 
 
 def _full_sets(width: int):
+    """Sets of the texts that have the wanted id; documents that share a doc_id may bring other texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _texts(batches):
             doc, h = shingle_sets(texts, width)
-            sets = _lists(h, np.bincount(doc, minlength=len(texts)))
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), sets], names=["set_id", "tokens"])
+            n = np.bincount(doc, minlength=len(texts))
+            right = _set_ids(n, _scramble(h)).view(np.int64) == batch.column("set_id").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id").filter(pa.array(right)), _lists(h[right[doc]], n[right])],
+                names=["set_id", "tokens"])
     return run
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows of each (key, part), which arrive sorted by key and part."""
-    held: list[pa.Table] = []
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole (key, part) blocks, whose rows arrive together, and where each block starts and ends."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch])
+        table = pa.Table.from_batches([*held, batch])
         key, part = (table.column(c).to_numpy() for c in ("key", "part"))
         cuts = np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1
-        edges = [0, *cuts.tolist(), len(key)]
-        for i, j in zip(edges, edges[1:]):
-            piece = table.slice(i, j - i)
-            if held and (held[-1]["key"][0], held[-1]["part"][0]) != (piece["key"][0], piece["part"][0]):
-                yield pa.concat_tables(held)
-                held = []
-            held.append(piece)
+        if len(cuts):
+            yield table.slice(0, cuts[-1]), np.concatenate([[0], cuts])
+            table = table.slice(cuts[-1])
+        held = table.to_batches()
     if held:
-        yield pa.concat_tables(held)
+        table = pa.Table.from_batches(held)
+        yield table, np.array([0, table.num_rows])
 
 
 def _pairs(a: list, b: list) -> pa.RecordBatch:
@@ -109,45 +126,63 @@ def _pairs(a: list, b: list) -> pa.RecordBatch:
 
 def _verified_links(percent: int):
     """Links inside blocks whose rows carry full sets; a link between sets already joined is left out."""
+    def links_of(block: pa.Table) -> Iterator[tuple[int, int]]:
+        tokens = block.column("tokens").combine_chunks()
+        offsets, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
+        sizes = np.diff(offsets)
+        order = np.argsort(sizes, kind="stable")
+        sets = [flat[offsets[i]:offsets[i + 1]] for i in order]
+        sizes, ids = sizes[order], block.column("set_id").to_numpy()[order]
+        maps = signature_tree.bitmaps(np.repeat(np.arange(len(sets)), sizes), mix(np.concatenate(sets)), len(sets))
+        group = np.arange(len(sets))
+        for i, j in signature_tree.candidate_pairs(sizes, maps, percent):
+            while len(i := i[apart := group[i] != group[j]]):
+                j = j[apart]
+                common = len(np.intersect1d(sets[i[0]], sets[j[0]], assume_unique=True))
+                if 100 * common >= percent * (sizes[i[0]] + sizes[j[0]] - common):
+                    yield ids[i[0]], ids[j[0]]
+                    group[group == group[j[0]]] = group[i[0]]
+                i, j = i[1:], j[1:]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            if block.num_rows < 2:
-                continue
-            tokens = block.column("tokens").combine_chunks()
-            offsets, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
-            sizes = np.diff(offsets)
-            order = np.argsort(sizes, kind="stable")
-            sets = [flat[offsets[i]:offsets[i + 1]] for i in order]
-            sizes, ids = sizes[order], block.column("set_id").to_numpy()[order]
-            maps = signature_tree.bitmaps(np.repeat(np.arange(len(sets)), sizes), mix(np.concatenate(sets)), len(sets))
-            group, links = np.arange(len(sets)), ([], [])
-            for i, j in signature_tree.candidate_pairs(sizes, maps, percent):
-                while len(i := i[apart := group[i] != group[j]]):
-                    j = j[apart]
-                    common = len(np.intersect1d(sets[i[0]], sets[j[0]], assume_unique=True))
-                    if 100 * common >= percent * (sizes[i[0]] + sizes[j[0]] - common):
-                        links[0].append(ids[i[0]])
-                        links[1].append(ids[j[0]])
-                        group[group == group[j[0]]] = group[i[0]]
-                    i, j = i[1:], j[1:]
-            if links[0]:
-                yield _pairs(*links)
+        for table, edges in _blocks(batches):
+            links = [link for i, j in zip(edges, edges[1:]) if j - i > 1 for link in links_of(table.slice(i, j - i))]
+            if links:
+                yield _pairs(*zip(*links))
     return run
 
 
 def _possible_links(percent: int):
     """Pairs inside blocks that the bitmaps allow and that lie in different components."""
+    def allowed(edges: np.ndarray, n: np.ndarray, maps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        lengths = np.diff(edges)
+        small = np.flatnonzero(np.repeat(lengths <= signature_tree.LEAF, lengths))
+        block = np.repeat(np.arange(len(lengths)), lengths)[small]
+        for i, j in signature_tree.leaf_pairs(block, n[small], maps[small], percent):
+            yield small[i], small[j]
+        for k in np.flatnonzero(lengths > signature_tree.LEAF):
+            order = edges[k] + np.argsort(n[edges[k]:edges[k + 1]], kind="stable")
+            for i, j in signature_tree.candidate_pairs(n[order], maps[order], percent):
+                yield order[i], order[j]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            sizes = block.column("n").to_numpy()
-            order = np.argsort(sizes, kind="stable")
-            ids, group = (block.column(c).to_numpy()[order] for c in ("set_id", "component"))
-            maps = np.frombuffer(b"".join(block.column("bitmap").to_pylist()), np.uint64).reshape(len(order), -1)
-            for i, j in signature_tree.candidate_pairs(sizes[order], maps[order], percent):
+        for table, edges in _blocks(batches):
+            n, ids, group = (table.column(c).to_numpy() for c in ("n", "set_id", "component"))
+            maps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(n), -1)
+            parity = table.column("parity").to_pylist()
+            for i, j in allowed(edges, n, maps):
                 apart = group[i] != group[j]
-                if apart.any():
-                    a, b = ids[i[apart]], ids[j[apart]]
-                    yield _pairs(np.minimum(a, b), np.maximum(a, b))
+                i, j = i[apart], j[apart]
+                both = np.flatnonzero((n[i] > LARGE) & (n[j] > LARGE))
+                if len(both):
+                    x, y = (np.frombuffer(b"".join(parity[r] for r in side[both]), np.uint64).reshape(len(both), -1)
+                            for side in (i, j))
+                    differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                    sizes = n[i[both]], n[j[both]]
+                    far = differ > sum(sizes) - 2 * signature_tree.needed_overlap(*sizes, percent)
+                    i, j = np.delete(i, both[far]), np.delete(j, both[far])
+                if len(i):
+                    yield _pairs(np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]))
     return run
 
 
@@ -187,11 +222,15 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
 
     grouped = (summary.where("n > 0").dropDuplicates(["set_id"])
                .join(components, F.col("set_id") == F.col("node"), "left")
-               .select("set_id", "n", "prefix", "bitmap", F.coalesce("component", "set_id").alias("component")))
+               .select("set_id", "n", "prefix", "bitmap", "parity",
+                       F.coalesce("component", "set_id").alias("component")))
     grouped = materialise(grouped, "set-prefixes")
-    spread = grouped.select("component", F.explode("prefix").alias("key"))
+    spread = grouped.select("component", F.xxhash64("set_id").alias("mark"), F.explode("prefix").alias("key"))
+    # Documents that share a passage meet in a block for each of its shingles; one of these is enough.
     mixed = (spread.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                       F.count("*").alias("members")).where("lo <> hi").select("key", "members"))
+                                       F.count("*").alias("members"), F.bit_xor("mark").alias("mark"))
+             .where("lo <> hi").groupBy("members", "mark", "lo", "hi").agg(F.min("key").alias("key"))
+             .select("key", "members"))
     mixed = materialise(mixed, "mixed-blocks")
     # Blocks that are too large are cut into parts, and each pair of parts is a block of its own.
     parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
@@ -200,7 +239,7 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
                           lambda o: F.least(o, mine) * parts + F.greatest(o, mine))
     rows = (grouped.select("set_id", F.explode("prefix").alias("key")).join(mixed, "key")
             .select("key", "set_id", F.explode(pair_of).alias("part"))
-            .join(grouped.select("set_id", "n", "component", "bitmap"), "set_id"))
+            .join(grouped.select("set_id", "n", "component", "bitmap", "parity"), "set_id"))
     possible = materialise(_in_blocks(rows).mapInArrow(_possible_links(percent), "a bigint, b bigint").distinct(),
                            "possible-links")
     ends = possible.select(F.col("a").alias("set_id")).unionByName(possible.select(F.col("b").alias("set_id"))).distinct()

@@ -10,6 +10,7 @@ BITS = 1024
 WORDS = BITS // 64
 LEAF = 32
 FANOUT = 8
+PARITY_BITS = 4096
 
 
 def bitmaps(owner: np.ndarray, tokens: np.ndarray, n_sets: int) -> np.ndarray:
@@ -20,6 +21,18 @@ def bitmaps(owner: np.ndarray, tokens: np.ndarray, n_sets: int) -> np.ndarray:
     return maps
 
 
+def parity_maps(owner: np.ndarray, tokens: np.ndarray, n_sets: int) -> np.ndarray:
+    """For each set, whether an even or odd number of its tokens fall on each of ``PARITY_BITS`` places.
+
+    Two sets differ in at least as many tokens as their maps differ in places. This tells large
+    sets apart, whose plain bitmaps are nearly full.
+    """
+    maps = np.zeros((n_sets, PARITY_BITS // 64), np.uint64)
+    bit = tokens & np.uint64(PARITY_BITS - 1)
+    np.bitwise_xor.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return maps
+
+
 def _count(maps: np.ndarray) -> np.ndarray:
     return np.bitwise_count(maps).sum(axis=-1, dtype=np.int64)
 
@@ -48,6 +61,27 @@ def _may_match(u: tuple, v: tuple, i: np.ndarray, j: np.ndarray, percent: int) -
     return fits & (shared >= needed_overlap(u[1][i], v[1][j], percent))
 
 
+def _sets_may_match(sizes: np.ndarray, maps: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Indexes of the pairs (a, b) of single sets that sizes and bitmaps allow."""
+    near = np.flatnonzero(100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+    a, b = a[near], b[near]
+    x, y = maps[a], maps[b]
+    most = _count(x & y) + np.minimum(sizes[a] - _count(x), sizes[b] - _count(y))
+    return near[most >= needed_overlap(sizes[a], sizes[b], percent)]
+
+
+def leaf_pairs(block: np.ndarray, sizes: np.ndarray, maps: np.ndarray,
+               percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``candidate_pairs`` for many blocks of up to one leaf each, whose rows lie together."""
+    for apart in range(1, LEAF):
+        a = np.flatnonzero(block[apart:] == block[:-apart])
+        if not len(a):
+            return
+        ok = _sets_may_match(sizes, maps, a, a + apart, percent)
+        if len(ok):
+            yield a[ok], a[ok] + apart
+
+
 def candidate_pairs(sizes: np.ndarray, maps: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of sets that can reach ``percent`` % Jaccard similarity, a few leaves at a time.
 
@@ -57,7 +91,6 @@ def candidate_pairs(sizes: np.ndarray, maps: np.ndarray, percent: int) -> Iterat
     """
     levels = _levels(sizes, maps)
     stack = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    own = sizes - _count(maps)
     while stack:
         depth, i, j = stack.pop()
         if depth:
@@ -75,10 +108,7 @@ def candidate_pairs(sizes: np.ndarray, maps: np.ndarray, percent: int) -> Iterat
             a = np.arange(leaf_a * LEAF, min(len(sizes), leaf_a * LEAF + LEAF))
             b = np.arange(leaf_b * LEAF, min(len(sizes), leaf_b * LEAF + LEAF))
             a, b = (x.ravel() for x in np.meshgrid(a, b, indexing="ij"))
-            real = (a < b) & (100 * sizes[a] >= percent * sizes[b])
-            a, b = a[real], b[real]
-            both = _count(maps[a] & maps[b])
-            most = both + np.minimum(own[a], own[b])
-            ok = most >= needed_overlap(sizes[a], sizes[b], percent)
-            if ok.any():
+            a, b = a[a < b], b[a < b]
+            ok = _sets_may_match(sizes, maps, a, b, percent)
+            if len(ok):
                 yield a[ok], b[ok]

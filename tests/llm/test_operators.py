@@ -36,6 +36,13 @@ def test_jaccard_components_match_brute_force(spark):
             for _ in range(random.randint(0, 3)):
                 copy[random.randrange(len(copy))] = random.choice(VOCABULARY)
             texts.append(" ".join(copy))
+    for _ in range(3):  # long texts on both sides of the limit
+        base = words(900).split()
+        for edits in (0, 8, 13, 16, 19, 40):
+            copy = list(base)
+            for at in random.sample(range(900), edits):
+                copy[at] = random.choice(VOCABULARY)
+            texts.append(" ".join(copy))
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -130,3 +137,10 @@ def test_toxicity_on_held_out_texts(spark):
     right = sum(r.predicted == test[r.doc_id][2] for r in got)
     assert right >= 0.9 * len(test)
     assert all(0 <= r.score <= 1 for r in got) and got[-1].predicted == 0
+
+
+def test_jaccard_keeps_texts_of_a_shared_doc_id_apart(spark):
+    first, second = words(80), words(90)
+    rows = [(1, first), (1, second), (2, f"{first} end"), (3, f"{second} end"), (4, words(50))]
+    got = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
