@@ -59,7 +59,9 @@ def _canonical_python(text: str | None) -> tuple[str | None, list | None, list |
         return None, None, None
     keys = sorted(obj)
     vals = [json.dumps(obj[k], sort_keys=True) for k in keys]
-    return json.dumps(obj, sort_keys=True), keys, vals
+    # An unpaired surrogate in a key has no UTF-8 form, so the key list shows '?' for it.
+    names = [k.encode("utf-8", "replace").decode("utf-8") for k in keys]
+    return json.dumps(obj, sort_keys=True), names, vals
 
 
 @F.pandas_udf(PARSED_PAYLOAD)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.timecalc import week_label
 from hirelens.operators.common import count_if
 
 OFFER_KEY = ("candidate_id", "job_id", "expected_hash")
@@ -87,3 +88,23 @@ def verification_log_daily(log: DataFrame) -> DataFrame:
     return agg.select("day", "checks", "passed", "failed",
                       (F.col("checks") - F.col("passed") - F.col("failed")).alias("other"),
                       "unreadable", fail_pct.alias("fail_pct"))
+
+
+def verification_coverage(ev: DataFrame, log: DataFrame) -> DataFrame:
+    """Sealed signed offers and how many of them have a logged check, per week of signature.
+
+    A check belongs to an offer when candidate, job and expected hash are equal, NULL
+    jobs included. Its result does not matter, and several checks count once.
+    """
+    sealed = ev.where(F.col("offer_signed_time").isNotNull() & F.col("offer_hash").isNotNull()).select(
+        week_label("offer_signed_time").alias("week"), "candidate_id", "job_id", "offer_hash")
+    # Offers are counted per key first, so a key with very many repeats is one row in the join.
+    offers = sealed.groupBy("week", "candidate_id", "job_id", "offer_hash").agg(F.count("*").alias("n"))
+    checks = log.select(F.col("candidate_id").alias("_candidate"), F.col("job_id").alias("_job"),
+                        F.col("expected_hash").alias("_hash")).distinct()
+    matched = offers.join(checks, (F.col("candidate_id") == F.col("_candidate"))
+                          & F.col("job_id").eqNullSafe(F.col("_job")) & (F.col("offer_hash") == F.col("_hash")), "left")
+    counts = matched.groupBy("week").agg(
+        F.sum("n").alias("sealed"), F.sum(F.when(F.col("_hash").isNotNull(), F.col("n")).otherwise(0)).alias("checked"))
+    tenths = F.floor((2000 * F.col("checked") + F.col("sealed")) / (2 * F.col("sealed")))
+    return counts.select("week", "sealed", "checked", (tenths / 10).alias("coverage_pct"))

@@ -179,8 +179,10 @@ def payload_anomalies(ev: DataFrame) -> DataFrame:
     readable = p["canonical"].isNotNull()
     expected = F.array(*[F.lit(k) for k in PAYLOAD_FIELDS])
 
-    def as_text(key: str) -> Column:
-        return F.coalesce(field_string(p, key), field_text(p, key))
+    def same_as_row(key: str) -> Column:
+        """Only a JSON string can equal the row's text, and only a JSON null a NULL."""
+        return F.coalesce(field_string(p, key) == F.col(key),
+                          (field_text(p, key) == "null") & F.col(key).isNull())
 
     reasons = [
         ("unreadable", ~readable),
@@ -189,9 +191,9 @@ def payload_anomalies(ev: DataFrame) -> DataFrame:
         ("salary not integer", readable & has_field(p, "salary_inr")
          & ~field_is_integer(p, "salary_inr")),
         ("candidate mismatch", readable & has_field(p, "candidate_id")
-         & ~as_text("candidate_id").eqNullSafe(F.col("candidate_id"))),
+         & ~same_as_row("candidate_id")),
         ("job mismatch", readable & has_field(p, "job_id")
-         & (F.col("job_id").isNull() | ~as_text("job_id").eqNullSafe(F.col("job_id")))),
+         & (F.col("job_id").isNull() | ~same_as_row("job_id"))),
     ]
     found = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in reasons]))
     return offers.select("event_id", F.explode(found).alias("reason"))

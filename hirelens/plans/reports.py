@@ -343,3 +343,15 @@ def offer_events(spark: SparkSession, root: str) -> DataFrame:
     """The flat 15-column offer-events view that the CSV export writes."""
     t = Tables(spark, root)
     return durations.offer_events(t.hiring_events, t.candidates)
+
+
+def reconciled_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI summary with labels taken from recomputed seals instead of the stored ones."""
+    t = Tables(spark, root)
+    return kpis.kpi_summary(integrity.reconcile_status(t.hiring_events, keep_all_columns=True), t.candidates)
+
+
+def verification_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sealed signed offers with a logged check, per week of signature."""
+    t = Tables(spark, root)
+    return audit_log.verification_coverage(t.hiring_events, t.verification_log)
