@@ -20,7 +20,12 @@ from hirelens.llm.storage import materialise, new_folder
 
 DOCUMENTS = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
 CHANGES = "digest string, keep struct<doc_id: bigint, file: string>, group_size bigint"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk. Reserving disk space ahead costs megabytes for each state partition, however little it holds.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -48,13 +53,18 @@ def update_digest_state(spark: SparkSession, path: str, state: str, changes: str
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (groups.writeStream.outputMode("update").option("checkpointLocation", state)
                  .foreachBatch(write_changes).trigger(availableNow=True).start())
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     query.awaitTermination()
 
 
