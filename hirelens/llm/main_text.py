@@ -31,24 +31,40 @@ CONTAINERS = {"body", "article", "main", "div", "section", "nav", "header", "foo
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "blockquote", "pre",
                        "address", "hr", "figcaption", "summary", "caption", "option", "legend"}
 REMOVED = {"nav", "footer", "aside", "form", "dialog", "menu"}
-NOISE = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu|site-?header|masthead|footer|sidebar|ads?|adverts?|advertisement|banner|cookies?|consent"
-    r"|notice|alert|promo|sponsor\w*|comments?|discussion|replies|share|social|related|breadcrumbs?|newsletter|subscribe"
-    r"|popup|modal|widget|pagination|login|signup|search|contentinfo|complementary)(?:$|[\s_-])", re.I)
+_TERM = (r"(?:nav|navbar|navigation|menu|site-?header|masthead|footer|sidebar|ads?|adverts?|advertisement|banner|cookies?"
+         r"|consent|notice|alert|promo|sponsor|sponsored|comments?|discussion|replies|share|social|related|breadcrumbs?"
+         r"|newsletter|subscribe|popup|modal|widget|pagination|login|signup|search|contentinfo|complementary)")
+# A whole class name, id or role. Names such as no-sidebar, has-comments or elementor-widget tell of layout, not of noise.
+NOISE = re.compile(rf"(?:(?:site|page|post|main|top|bottom|primary|secondary)[_-]+)*{_TERM}"
+                   rf"(?:[_-]+(?:{_TERM}|bar|box|area|list|links|buttons|posts|message|form|\d\w*))*", re.I)
+
+
+class _Element:
+    """An open container: its name, its styled name, and whether its markup names it as noise."""
+
+    def __init__(self, name: str, styled: str, noise: bool):
+        self.name, self.styled, self.noise = name, styled, noise
+
+
+def _keep_articles(holders: list[tuple[_Element, ...]]) -> None:
+    """Unmark what holds the articles, unless another article stands free: then the marked ones are comments or teasers."""
+    if all(any(e.noise for e in above) for above in holders):
+        for e in (e for above in holders for e in above):
+            e.noise = False
 
 
 def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
     """Text blocks in page order: branch path, inside the article, named as noise, text."""
-    blocks, stack, parts = [], [], []
+    blocks, stack, parts, articles, mains = [], [], [], [], []
     noisy_block, place = False, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            inside = max((k for k, s in enumerate(stack) if s[0] in ("article", "main")), default=-1)
-            branch = "/".join(s[1] for s in stack[inside + 1:] if s[0] != "body")
-            blocks.append((branch, inside >= 0, noisy_block or any(s[2] for s in stack), text))
+            inside = max((k for k, e in enumerate(stack) if e.name in ("article", "main")), default=-1)
+            branch = "/".join(e.styled for e in stack[inside + 1:] if e.name != "body")
+            blocks.append((branch, inside >= 0, noisy_block, tuple(stack), text))
 
     for m in TOKEN.finditer(source):
         parts.append(source[place:m.start()])
@@ -61,21 +77,29 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
         flush()
         noisy_block = False
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), None)
             if depth is not None:
                 del stack[depth:]
             continue
         label = " ".join(filter(None, (x for found in LABEL.findall(m[4]) for x in found)))
-        noise = name in REMOVED or bool(label and NOISE.search(label))
+        noise = name in REMOVED or any(map(NOISE.fullmatch, label.split()))
         if name in CONTAINERS:
-            in_article = any(s[0] in ("article", "main") for s in stack)
+            in_main = any(e.name == "main" for e in stack)
+            in_article = in_main or any(e.name == "article" for e in stack)
             noise = noise or (name == "header" and not in_article)
-            stack.append((name, re.sub(r"\d+", "0", f"{name}.{label}" if label else name), noise))
+            if name in ("body", "main"):
+                for e in stack:
+                    e.noise = False
+            elif name == "article":
+                (mains if in_main else articles).append(tuple(stack))
+            stack.append(_Element(name, re.sub(r"\d+", "0", f"{name}.{label}" if label else name),
+                                  noise and name not in ("body", "main", "article")))
         else:
             noisy_block = noise
     parts.append(re.sub(r"<[/a-z!?][^>]*\Z", "", source[place:], flags=re.I))  # a tag cut off at the end
     flush()
-    return blocks
+    _keep_articles(mains or articles)
+    return [(branch, inside, noisy or any(e.noise for e in above), text) for branch, inside, noisy, above, text in blocks]
 
 
 def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -108,6 +108,16 @@ def test_main_text(spark):
     assert got[7].text == "text 7"
 
 
+def test_main_text_keeps_articles_in_layout_classes():
+    def kept(page):
+        return [text for _, inside, noise, text in main_text.page_blocks(page) if inside and not noise]
+
+    assert kept("<body class='single no-sidebar'><article class='post has-comments'><p>a</article>") == ["a"]
+    assert kept("<body class=search><div class='elementor-widget'><div class=widget><article class=related><p>a</article>") == ["a"]
+    assert kept("<form id=login><div class=modal><main class=promo><p>a<div class=comments-area><p>b</div></main></form>") == ["a"]
+    assert kept("<article><div class='elementor-widget no-ads'><p>a</div><div class=comments><article>b</article></div>") == ["a"]
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = ["<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", "<p>a</p>", None, ""]
     docs = spark.createDataFrame([(i, f"http://x/{i} y", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
