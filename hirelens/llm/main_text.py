@@ -4,7 +4,7 @@ The pages of a host are merged into a tree of styled branches: a path of element
 and classes. A branch matters when pages use it differently. Its importance is the
 entropy of its contents over the pages that have it, scaled to 0..1, so a branch that says the
 same everywhere, such as an unmarked menu, scores near 0 and is removed from each
-page. Branches whose markup names them as menus, notices, adverts and the like are
+page. Copies of a page count once, and a branch with most of a page's text stays on it. Branches whose markup names them as menus, notices, adverts and the like are
 removed whatever they say.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 MIN_IMPORTANCE = 0.2
 MIN_PAGES = 5
+# A branch with more than this share of a page's remaining text is its content: inside an article, and elsewhere.
+MOST_OF_ARTICLE, MOST_OF_BODY = 0.5, 0.75
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -102,22 +105,33 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
     return [(branch, inside, noisy or any(e.noise for e in above), text) for branch, inside, noisy, above, text in blocks]
 
 
+def _number(digest: blake2b) -> int:
+    return int.from_bytes(digest.digest(), "big", signed=True)
+
+
 def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per page and branch, with a digest of what the branch says there."""
+    """One row per page and branch, with digests of the whole page and of what the branch says there."""
     for batch in batches:
         rows = []
         for host, source in zip(batch["host"], batch["html"]):
             said: dict[str, blake2b] = {}
+            whole = blake2b(digest_size=8)
             for branch, _, noise, text in page_blocks(source or ""):
+                if not noise:
+                    whole.update(f"{branch}\n{text}\n".encode("utf-8", "replace"))
                 if branch and not noise:
                     said.setdefault(branch, blake2b(digest_size=8)).update(text.encode("utf-8", "replace") + b"\n")
-            rows += [(host, branch, int.from_bytes(d.digest(), "big", signed=True)) for branch, d in said.items()]
-        yield pd.DataFrame(rows, columns=["host", "branch", "content"])
+            rows += [(host, _number(whole), branch, _number(d)) for branch, d in said.items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "branch", "content"])
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """``host``, ``branch``, ``pages`` and ``importance`` of every styled branch not already named as noise."""
-    contents = (pages.select("host", "html").mapInPandas(_branches, "host string, branch string, content bigint")
+    """``host``, ``branch``, ``pages`` and ``importance`` of every styled branch not already named as noise.
+
+    Pages of a host that say the same are one page.
+    """
+    contents = (pages.select("host", "html")
+                .mapInPandas(_branches, "host string, page bigint, branch string, content bigint").distinct()
                 .groupBy("host", "branch", "content").agg(F.count("*").alias("n")))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
@@ -147,8 +161,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             branches = set() if branches is None else set(branches)
             blocks = page_blocks(source or "")
             article = any(inside for _, inside, _, _ in blocks)
-            out.append("\n".join(text for branch, inside, noise, text in blocks
-                                 if inside == article and not noise and branch not in branches))
+            kept = [(branch, text) for branch, inside, noise, text in blocks if inside == article and not noise]
+            sizes: Counter = Counter()
+            for branch, text in kept:
+                sizes[branch] += len(text)
+            most = (MOST_OF_ARTICLE if article else MOST_OF_BODY) * sizes.total()
+            out.append("\n".join(text for branch, text in kept if branch not in branches or sizes[branch] > most))
         return pd.Series(out, dtype=object)
 
     return (pages.join(removed, "host", "left")

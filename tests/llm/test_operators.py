@@ -118,6 +118,19 @@ def test_main_text_keeps_articles_in_layout_classes():
     assert kept("<article><div class='elementor-widget no-ads'><p>a</div><div class=comments><article>b</article></div>") == ["a"]
 
 
+def test_main_text_of_copied_pages(spark):
+    page = "<article><h1>{0}</h1><div class=text><p>{1}</p></div><div class=more>Read more</div></article>"
+    many = [page.format("copy", "the same long text")] * 60 + [page.format(i, f"long text {i} of its own") for i in range(8)]
+    rows = [(i, "http://a/", page.format("copy", "the same long text")) for i in range(5)]
+    rows += [(i, "http://b/", html) for i, html in enumerate(many, 5)]
+    rows += [(i, "http://c/", page.format(i, "one long text under many titles")) for i in range(73, 83)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "copy\nthe same long text\nRead more"
+    assert got[5] == "copy\nthe same long text" and got[67] == "2\nlong text 2 of its own"
+    assert got[75] == "75\none long text under many titles"
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = ["<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", "<p>a</p>", None, ""]
     docs = spark.createDataFrame([(i, f"http://x/{i} y", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
