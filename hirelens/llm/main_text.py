@@ -1,10 +1,12 @@
 """Extract the main text of web pages with one style tree per site.
 
 The pages of a host are merged into a tree of styled branches: a path of element names
-and classes. A branch matters when pages use it differently. Its importance is the
-entropy of its contents over the pages that have it, scaled to 0..1, so a branch that says the
-same everywhere, such as an unmarked menu, scores near 0 and is removed from each
-page. Copies of a page count once, and a branch with most of a page's text stays on it. Branches whose markup names them as menus, notices, adverts and the like are
+and classes. A branch matters when pages use it differently. Its importance combines two
+entropies over the pages that have it, both scaled to 0..1: that of its presentation, the
+sequence of elements that hold its text, and the mean one of its text blocks. A branch that says
+nearly the same everywhere, such as an unmarked menu with the page's title in it, scores near 0 and is
+removed from each page. A branch above others would only go when all of them do, so each
+is judged by its own text. Copies of a page count once, and a branch with most of a page's text stays on it. Branches whose markup names them as menus, notices, adverts and the like are
 removed whatever they say.
 """
 
@@ -17,11 +19,13 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_IMPORTANCE = 0.2
 MIN_PAGES = 5
+# Weight of the text blocks where all pages present a branch alike; each further presentation lowers it by this factor.
+ATTENUATION = 0.9
 # A branch with more than this share of a page's remaining text is its content: inside an article, and elsewhere.
 MOST_OF_ARTICLE, MOST_OF_BODY = 0.5, 0.75
 
@@ -56,10 +60,10 @@ def _keep_articles(holders: list[tuple[_Element, ...]]) -> None:
             e.noise = False
 
 
-def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
-    """Text blocks in page order: branch path, inside the article, named as noise, text."""
+def page_blocks(source: str) -> list[tuple[str, str, bool, bool, str]]:
+    """Text blocks in page order: branch path, element in it, inside the article, named as noise, text."""
     blocks, stack, parts, articles, mains = [], [], [], [], []
-    noisy_block, place = False, 0
+    element, noisy_block, place = "", False, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -67,7 +71,7 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
         if text:
             inside = max((k for k, e in enumerate(stack) if e.name in ("article", "main")), default=-1)
             branch = "/".join(e.styled for e in stack[inside + 1:] if e.name != "body")
-            blocks.append((branch, inside >= 0, noisy_block, tuple(stack), text))
+            blocks.append((branch, element, inside >= 0, noisy_block, tuple(stack), text))
 
     for m in TOKEN.finditer(source):
         parts.append(source[place:m.start()])
@@ -78,7 +82,7 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
         if name not in BLOCKS:
             continue
         flush()
-        noisy_block = False
+        element, noisy_block = "", False
         if m[2]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), None)
             if depth is not None:
@@ -98,31 +102,32 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
             stack.append(_Element(name, re.sub(r"\d+", "0", f"{name}.{label}" if label else name),
                                   noise and name not in ("body", "main", "article")))
         else:
-            noisy_block = noise
+            element, noisy_block = name, noise
     parts.append(re.sub(r"<[/a-z!?][^>]*\Z", "", source[place:], flags=re.I))  # a tag cut off at the end
     flush()
     _keep_articles(mains or articles)
-    return [(branch, inside, noisy or any(e.noise for e in above), text) for branch, inside, noisy, above, text in blocks]
+    return [(branch, element, inside, noisy or any(e.noise for e in above), text)
+            for branch, element, inside, noisy, above, text in blocks]
 
 
-def _number(digest: blake2b) -> int:
-    return int.from_bytes(digest.digest(), "big", signed=True)
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per page and branch, with digests of the whole page and of what the branch says there."""
+    """For each branch of a page one row for its presentation and one for each text block, with a digest of the page."""
     for batch in batches:
         rows = []
         for host, source in zip(batch["host"], batch["html"]):
-            said: dict[str, blake2b] = {}
-            whole = blake2b(digest_size=8)
-            for branch, _, noise, text in page_blocks(source or ""):
-                if not noise:
-                    whole.update(f"{branch}\n{text}\n".encode("utf-8", "replace"))
-                if branch and not noise:
-                    said.setdefault(branch, blake2b(digest_size=8)).update(text.encode("utf-8", "replace") + b"\n")
-            rows += [(host, _number(whole), branch, _number(d)) for branch, d in said.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "branch", "content"])
+            blocks = [(branch, element, text) for branch, element, _, noise, text in page_blocks(source or "") if not noise]
+            page = _digest("\n".join(f"{branch}\n{text}" for branch, _, text in blocks))
+            elements: dict[str, list[str]] = {}
+            for branch, element, text in blocks:
+                if branch:
+                    elements.setdefault(branch, []).append(element)
+                    rows.append((host, page, branch, False, _digest(text)))
+            rows += [(host, page, branch, True, _digest(" ".join(names))) for branch, names in elements.items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "branch", "presentation", "digest"])
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
@@ -130,13 +135,19 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     Pages of a host that say the same are one page.
     """
-    contents = (pages.select("host", "html")
-                .mapInPandas(_branches, "host string, page bigint, branch string, content bigint").distinct()
-                .groupBy("host", "branch", "content").agg(F.count("*").alias("n")))
-    total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return contents.groupBy("host", "branch").agg(
-        total.alias("pages"), F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("importance"))
+    used = (pages.select("host", "html")
+            .mapInPandas(_branches, "host string, page bigint, branch string, presentation boolean, digest bigint")
+            .distinct().groupBy("host", "branch", "presentation", "digest").agg(F.count("*").alias("n")))
+    n, shown = F.col("n"), F.col("presentation")
+    total = F.sum(F.when(shown, n))
+
+    def importance(rows: Column) -> Column:
+        return 1 - F.sum(F.when(rows, n * F.log(n))) / F.sum(F.when(rows, n)) / F.log(total)
+
+    weight = F.pow(F.lit(ATTENUATION), F.count_if(shown))
+    return used.groupBy("host", "branch").agg(
+        total.alias("pages"),
+        F.when(total > 1, (1 - weight) * importance(shown) + weight * importance(~shown)).otherwise(1.0).alias("importance"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -160,8 +171,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for source, branches in zip(sources, removed):
             branches = set() if branches is None else set(branches)
             blocks = page_blocks(source or "")
-            article = any(inside for _, inside, _, _ in blocks)
-            kept = [(branch, text) for branch, inside, noise, text in blocks if inside == article and not noise]
+            article = any(inside for _, _, inside, _, _ in blocks)
+            kept = [(branch, text) for branch, _, inside, noise, text in blocks if inside == article and not noise]
             sizes: Counter = Counter()
             for branch, text in kept:
                 sizes[branch] += len(text)

@@ -110,7 +110,7 @@ def test_main_text(spark):
 
 def test_main_text_keeps_articles_in_layout_classes():
     def kept(page):
-        return [text for _, inside, noise, text in main_text.page_blocks(page) if inside and not noise]
+        return [text for *_, inside, noise, text in main_text.page_blocks(page) if inside and not noise]
 
     assert kept("<body class='single no-sidebar'><article class='post has-comments'><p>a</article>") == ["a"]
     assert kept("<body class=search><div class='elementor-widget'><div class=widget><article class=related><p>a</article>") == ["a"]
@@ -131,6 +131,15 @@ def test_main_text_of_copied_pages(spark):
     assert got[75] == "75\none long text under many titles"
 
 
+def test_main_text_drops_a_menu_that_names_the_page(spark):
+    menu = "".join(f"<li>{entry}" for entry in ("Home", "Jobs", "Teams", "Places", "Contact"))
+    page = "<body><div class=top><ul>{1}<li>Page {0}</ul></div><div class=text><p>A longer text about {0}{2}</div>"
+    rows = [(i, "http://a/", page.format(i, menu, "<p>more" * (i % 3))) for i in range(20)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join([f"A longer text about {i}"] + ["more"] * (i % 3)) for i in range(20)}
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = ["<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", "<p>a</p>", None, ""]
     docs = spark.createDataFrame([(i, f"http://x/{i} y", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
