@@ -100,8 +100,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all their columns stay."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; all their columns stay.
+
+    ``key`` names a column that is different in every row and never NULL.
+    """
+    found = find_benchmark_items(docs.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
     found = materialise(found, "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    return docs.join(found, docs[key] == found["_found"], "left_anti")

@@ -262,9 +262,12 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_one_per_component(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document, the smallest doc_id, of each group of linked ones; rows without text stay."""
-    found = jaccard_components(docs, width, percent)
+def keep_one_per_component(docs: DataFrame, key: str, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document, the smallest ``key``, of each group of linked ones; rows without text stay.
+
+    ``key`` names a bigint column that is different in every row and never NULL.
+    """
+    found = jaccard_components(docs.select(F.col(key).alias("doc_id"), "text"), width, percent)
     dropped = materialise(found.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct(),
                           "near-duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped, docs[key] == dropped["_dropped"], "left_anti")

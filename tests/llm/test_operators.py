@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hirelens.llm import (decontamination, exact_dedup, jaccard_join, main_text, mixture, preferences,
                           toxicity, warc)
 
@@ -70,6 +71,17 @@ def test_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 10), (5, 10), (6, 11), (None, 10)}
 
 
+def test_pipeline_tells_rows_apart_without_ids(spark, scratch_dir):
+    item, first, second = words(40), words(60), words(60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    texts = [(None, first), (None, first), (7, f"{first} end"), (7, second), (None, f"{words(9)} {item}"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    unique = corpus_pipeline.remove_near_duplicates(spark, docs, scratch_dir)
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, docs, scratch_dir)
+    assert sorted(map(str, (r.text for r in unique.collect()))) == sorted(map(str, (first, second, texts[4][1], None)))
+    assert sorted(map(str, (r.text for r in clean.collect()))) == sorted(str(t) for _, t in texts if t != texts[4][1])
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, f"s{i % 5}" if i % 5 else None, words(random.randint(1, 30)), "x") for i in range(2000)]
     rows += [(2000, "s1", None, "x"), (2001, "tiny", "one word", "x"), (2002, "none", "", "x")]
