@@ -3,9 +3,9 @@
 The kernel compares short strings by the runs of four characters they share in order, gaps
 allowed; a run counts less the longer the stretch that it spans. An insult
 with a character put in, left out or a new ending therefore stays close to its
-plain form. Training happens on labelled sentences: a clean document makes all of its
-sentences clean, and a toxic document is toxic through the words that respond
-most. A fixed set of landmark words gives every word Nystroem features, on which
+plain form. Training and scoring look at single words, split at white space: a clean
+document makes all of its words clean, and a toxic document is toxic through the words that
+respond most. An insult spelled with spaces, or made of several harmless words, is not seen. A fixed set of landmark words gives every word Nystroem features, on which
 a linear support vector machine is fitted. Its decision is a sum over runs, so
 it is folded into one table of run weights, and scoring a word costs a few
 dozen look-ups instead of a kernel with every landmark.
