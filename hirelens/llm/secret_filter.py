@@ -1,7 +1,7 @@
 """Tell leaked credentials from harmless look-alikes with a random forest.
 
-Any long token with a digit in it is a candidate, which finds every key but also commit
-ids, checksums and the like. The forest decides from the candidate's length and
+Any long token with a digit in it is a candidate, and so is any value assigned to a password, token,
+secret or key. This finds every key but also commit ids, checksums and the like. The forest decides from the candidate's length and
 characters, how likely its character transitions are in ordinary words, how much of it
 dictionary words cover, the path of its document and the words around it.
 """
@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}=*")
+ASSIGNED = re.compile(r"(?:password|passwd|pwd|token|secret|key)s?[\"']?\s*(?::=|=>|={1,3}|:)\s*"
+                      r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:[^\s\"']\S*)?[^\s\"'.,;)}\]>]))", re.I)
 CONTEXT_CHARS = 80
+MAX_WORDS = 50_000  # The dictionary is held by every task.
 PATH_BUCKETS, WORD_BUCKETS = 8, 48
 CANDIDATES = "doc_id bigint, start bigint, value string, features array<double>"
 
@@ -51,6 +54,13 @@ def _coverage(value: str, words: frozenset) -> float:
     return covered / len(low)
 
 
+def _values(text: str) -> list[tuple[int, str]]:
+    """Start and value of every candidate in the text."""
+    found = {(m.start(), m[0]) for m in CANDIDATE.finditer(text)}
+    found.update((m.start(m.lastindex), m[m.lastindex]) for m in ASSIGNED.finditer(text))
+    return sorted(found)
+
+
 def _features(text: str, start: int, value: str, path: str, words: frozenset, transitions: np.ndarray) -> list[float]:
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
     shares = [kinds.count(k) / len(kinds) for k in "duls"]
@@ -65,7 +75,8 @@ def _features(text: str, start: int, value: str, path: str, words: frozenset, tr
     for side, found in (("b", before), ("a", after)):
         for word in found:
             near[zlib.crc32(f"{side}{word}".encode()) % WORD_BUCKETS] = 1
-    return [len(value), *shares, changes, float(transitions[code[:-1], code[1:]].mean()), entropy,
+    likely = float(transitions[code[:-1], code[1:]].mean()) if len(code) > 1 else 0.0
+    return [len(value), *shares, changes, likely, entropy,
             _coverage(value, words), *paths, *near]
 
 
@@ -73,29 +84,40 @@ def find_candidates(docs: DataFrame, words: frozenset, transitions: np.ndarray)
     """doc_id, start (in characters), value and features of every candidate in ``docs`` (doc_id, path, text)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(None if pd.isna(doc_id) else int(doc_id), m.start(), m[0],
-                     _features(text, m.start(), m[0], path or "", words, transitions))
+            rows = [(None if pd.isna(doc_id) else int(doc_id), start, value,
+                     _features(text, start, value, path or "", words, transitions))
                     for doc_id, path, text in zip(batch["doc_id"], batch["path"], batch["text"]) if text
-                    for m in CANDIDATE.finditer(text)]
+                    for start, value in _values(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "value", "features"]).astype({"doc_id": "Int64"})
     return docs.select("doc_id", "path", "text").mapInPandas(run, CANDIDATES)
 
 
+def word_statistics(docs: DataFrame) -> tuple[frozenset, np.ndarray]:
+    """The most common words of all ``docs`` (text), and log-probabilities of the character transitions in all their words.
+
+    A word counts once a document, and from three documents on.
+    """
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,12})"), F.lit(1))
+    counts = (docs.select(F.explode(F.array_distinct(found)).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("n")).where("n > 2").cache())
+    words = frozenset(r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(MAX_WORDS).collect())
+    steps = F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))"))
+    pairs = np.ones((28, 28))
+    for row in counts.select(steps.alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        code = _code(row["pair"])
+        pairs[code[0], code[1]] += row["n"]
+    counts.unpersist()
+    return words, np.log(pairs / pairs.sum(1, keepdims=True))
+
+
 def fit(labelled: DataFrame, max_documents: int = 4000, trees: int = 40, seed: int = 5) -> SecretFilter:
-    """Train on a bounded sample of ``labelled``: doc_id, path, text and ``secrets``, the findings confirmed in the text.
+    """Train the forest on a bounded sample of ``labelled``: doc_id, path, text and ``secrets``, the findings confirmed in the text.
 
-    Every other candidate in these texts is a false positive. At most ``max_documents`` are used.
+    Every other candidate in these texts is a false positive. The forest sees at most ``max_documents``; words are
+    counted over all of them.
     """
     sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents).cache()
-    counts: Counter = Counter()
-    for row in sample.select("text").toLocalIterator():
-        counts.update(set(re.findall(r"[^\W\d_]{4,12}", (row["text"] or "").lower())))
-    words = frozenset(w for w, n in counts.most_common(5000) if n > 2)
-    pairs = np.ones((28, 28))
-    for word in words:
-        code = _code(word)
-        np.add.at(pairs, (code[:-1], code[1:]), counts[word])
-    transitions = np.log(pairs / pairs.sum(1, keepdims=True))
+    words, transitions = word_statistics(labelled)
     found = find_candidates(sample, words, transitions).join(sample.select("doc_id", "secrets"), "doc_id")
     rows = found.select(array_to_vector("features").alias("features"),
                         F.coalesce(F.array_contains("secrets", F.col("value")), F.lit(False)).cast("double").alias("label"))

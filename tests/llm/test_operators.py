@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirelens.llm import (decontamination, exact_dedup, jaccard_join, main_text, mixture, preferences,
-                          toxicity, warc)
+                          secret_filter, toxicity, warc)
 
 random.seed(3)
 VOCABULARY = ["".join(random.choices("abcdefghij", k=random.randint(2, 7))) for _ in range(400)]
@@ -152,6 +152,17 @@ def test_main_text_drops_a_menu_that_names_the_page(spark):
     assert got == {i: "\n".join([f"A longer text about {i}"] + ["more"] * (i % 3)) for i in range(20)}
 
 
+def test_assigned_values_are_candidates_whatever_their_form(spark):
+    # Credentials made up for this test.
+    text = "password=hunter, DB_PASSWORD: 'p@ss w!rd'\napi_key = \"abcdefghijklmnopqrst\" token=x! and 0123456789abcdef0 other"
+    docs = spark.createDataFrame([(i, None, f"{text} plain") for i in range(3)], "doc_id long, path string, text string")
+    words, transitions = secret_filter.word_statistics(docs)
+    assert "plain" in words and transitions.shape == (28, 28)
+    got = secret_filter.find_candidates(docs.limit(1), words, transitions).collect()
+    assert [r.value for r in got] == ["hunter", "p@ss w!rd", "abcdefghijklmnopqrst", "x!", "0123456789abcdef0"]
+    assert all(text[r.start:].startswith(r.value) for r in got)
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = ["<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", "<p>a</p>", None, ""]
     docs = spark.createDataFrame([(i, f"http://x/{i} y", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
