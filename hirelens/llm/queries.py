@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import (
-    decontamination, exact_dedup, jaccard_join, main_text, mixture, token_shards, toxicity, warc)
+    decontamination, exact_dedup, jaccard_join, lexical_search, main_text, mixture, packing, token_shards, toxicity, warc)
 from hirelens.llm.storage import new_folder
 
 
@@ -61,3 +61,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of the documents lies in the packed sequences, with a checksum of its token ids."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
