@@ -108,3 +108,21 @@ def verification_coverage(ev: DataFrame, log: DataFrame) -> DataFrame:
         F.sum("n").alias("sealed"), F.sum(F.when(F.col("_hash").isNotNull(), F.col("n")).otherwise(0)).alias("checked"))
     tenths = F.floor((2000 * F.col("checked") + F.col("sealed")) / (2 * F.col("sealed")))
     return counts.select("week", "sealed", "checked", (tenths / 10).alias("coverage_pct"))
+
+
+def tamper_audit(results: DataFrame, log: DataFrame) -> DataFrame:
+    """Offers that fail in ``results`` (see ``verify_offer_hashes``), with what the earlier ``log`` says of them.
+
+    One row per offer: its smallest failing event_id, how many earlier checks it had, when it last passed (NULL if
+    never) and whether no earlier check failed. The case of logged results doesn't matter.
+    """
+    outcome = F.upper("result")
+    earlier = log.groupBy(*OFFER_KEY).agg(
+        F.count("*").alias("earlier_checks"), F.max(F.when(outcome == "PASS", F.col("verified_at"))).alias("last_pass_at"),
+        count_if(outcome == "FAIL").alias("_failed"))
+    offers = results.where(F.col("result") == "FAIL").groupBy(*OFFER_KEY).agg(F.min("event_id").alias("first_event_id"))
+    same = [offers[c].eqNullSafe(earlier[c]) for c in OFFER_KEY]
+    return offers.join(earlier, same, "left").select(
+        offers["candidate_id"], offers["job_id"], offers["expected_hash"].alias("offer_hash"), "first_event_id",
+        F.coalesce("earlier_checks", F.lit(0)).alias("earlier_checks"), "last_pass_at",
+        (F.coalesce("_failed", F.lit(0)) == 0).alias("new_finding"))

@@ -47,3 +47,13 @@ def metric_report(dictionary: DataFrame, kpis: DataFrame) -> DataFrame:
     """The metric dictionary with each metric's current value beside its definition."""
     joined = dictionary.join(F.broadcast(kpi_values(kpis)), "metric_key", "left")
     return joined.select(*dictionary.columns, F.col("value").alias("current_value"))
+
+
+def kpi_changes(kpis: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each KPI that snapshots store, with its value in the latest of them, its value now and the change."""
+    names = [c for c in snapshots.columns if c not in ("snapshot_id", "snapshot_time")]
+    latest = snapshots.select(F.max_by(F.struct(*names), F.struct("snapshot_time", "snapshot_id"))).scalar()
+    rows = kpis.select(F.inline(F.array(*[F.struct(
+        F.lit(n).alias("metric_key"), latest[n].cast("double").alias("previous_value"),
+        F.col(n).cast("double").alias("value")) for n in names])))
+    return rows.withColumn("change", F.col("value") - F.col("previous_value"))

@@ -56,24 +56,20 @@ def classify_intake(intake: DataFrame, stored_ids: DataFrame | None) -> DataFram
     grouped minimum joined back, so a hot id is combined before the shuffle.
     """
     checked = intake.withColumn("reason", _row_reason())
+    # Most rows bring no event_id. They need no look-up, and joining them would send them all to one task.
+    named, unnamed = checked.where(F.col("event_id").isNotNull()), checked.where(F.col("event_id").isNull())
+    first = (named.where(F.col("reason").isNull()).groupBy("event_id").agg(F.min("intake_seq").alias("_first_seq")))
+    known = F.lit(False)
     if stored_ids is not None:
-        # Only the batch's own ids are looked up: the stored ids are semi-joined
-        # against them, so the (much larger) stored side is filtered in place
-        # instead of being de-duplicated in full.
-        batch_ids = checked.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-        existing = (stored_ids.select("event_id").join(batch_ids, "event_id", "left_semi")
-                    .distinct().withColumn("_exists", F.lit(True)))
-        checked = checked.join(existing, "event_id", "left").withColumn(
-            "reason", F.when(F.col("reason").isNull() & F.col("_exists"), "event_id exists")
-            .otherwise(F.col("reason"))).drop("_exists")
-    first = (checked.where(F.col("reason").isNull() & F.col("event_id").isNotNull())
-             .groupBy("event_id").agg(F.min("intake_seq").alias("_first_seq")))
-    checked = checked.join(first, "event_id", "left")
-    repeated = (F.col("reason").isNull() & F.col("_first_seq").isNotNull()
-                & (F.col("intake_seq") != F.col("_first_seq")))
-    return checked.withColumn(
-        "reason", F.when(repeated, "event_id repeated").otherwise(F.col("reason"))
-    ).drop("_first_seq").select(*intake.columns, "reason")
+        # Only the batch's own ids are looked up: the much larger stored side is filtered in place.
+        existing = stored_ids.select("event_id").join(named.select("event_id").distinct(), "event_id", "left_semi")
+        named = named.join(existing.distinct().withColumn("_exists", F.lit(True)), "event_id", "left")
+        known = F.coalesce("_exists", F.lit(False))
+    named = named.join(first, "event_id", "left")
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(known, "event_id exists")
+              .when(F.col("intake_seq") != F.col("_first_seq"), "event_id repeated"))
+    columns = [*intake.columns, "reason"]
+    return named.withColumn("reason", reason).select(*columns).unionByName(unnamed.select(*columns))
 
 
 def application_intake_rejects(intake: DataFrame, ev: DataFrame) -> DataFrame:
@@ -101,7 +97,7 @@ def accepted_applications(classified: DataFrame, base_id: Column, last_seq: int,
         as_timestamp(as_of).alias("created_at"))
 
 
-def _id_base(classified: DataFrame, stored_ids: DataFrame | None) -> Column:
+def id_base(classified: DataFrame, stored_ids: DataFrame | None) -> Column:
     """Largest stored or accepted supplied event id (0 if none), as a scalar subquery."""
     supplied = classified.where(F.col("reason").isNull()).select("event_id")
     ids = supplied if stored_ids is None else supplied.unionByName(stored_ids.select("event_id"))
@@ -113,33 +109,36 @@ def incremental_application_load(ev: DataFrame, intake: DataFrame, last_seq: int
     """The hiring_events rows a load appends for intake rows after ``last_seq``."""
     batch = intake.where(F.col("intake_seq") > last_seq)
     classified = classify_intake(batch, ev)
-    return accepted_applications(classified, _id_base(classified, ev), last_seq, as_of)
+    return accepted_applications(classified, id_base(classified, ev), last_seq, as_of)
 
 
 def rebuild_applications(intake: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
     """hiring_events rebuilt from the whole application intake (no stored rows)."""
     classified = classify_intake(intake, None)
-    return accepted_applications(classified, _id_base(classified, None), 0, as_of)
+    return accepted_applications(classified, id_base(classified, None), 0, as_of)
 
 
-def candidate_merge(cand: DataFrame, intake: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
-    """Insert-or-ignore an intake batch into candidates.
+def new_candidates(cand: DataFrame, intake: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
+    """The candidates that an intake batch adds: ids not stored yet, each from its first valid row.
 
-    Stored rows win. For ids not stored, the valid intake row (all five text
-    columns non-NULL) with the lowest intake_seq is added with created_at =
-    ``as_of``. The earliest row per id is a grouped minimum over a struct led
-    by intake_seq, so it combines partially and never collects a group.
-    Running it again on its own output with the same batch adds nothing.
+    A row is valid with all five text columns set, and its candidate gets created_at = ``as_of``. The earliest
+    row per id is a grouped minimum over a struct led by intake_seq, so it combines partially and
+    never collects a group.
     """
-    valid = intake.where(F.col("candidate_id").isNotNull())
-    for c in CANDIDATE_TEXT:
-        valid = valid.where(F.col(c).isNotNull())
+    valid = intake.dropna(subset=["candidate_id", *CANDIDATE_TEXT])
     new = valid.join(cand.select("candidate_id"), "candidate_id", "left_anti")
     first = new.groupBy("candidate_id").agg(
         F.min(F.struct("intake_seq", *CANDIDATE_TEXT)).alias("_first"))
-    added = first.select("candidate_id", *[F.col(f"_first.{c}").alias(c) for c in CANDIDATE_TEXT],
-                         as_timestamp(as_of).alias("created_at"))
-    return cand.unionByName(added)
+    return first.select("candidate_id", *[F.col(f"_first.{c}").alias(c) for c in CANDIDATE_TEXT],
+                        as_timestamp(as_of).alias("created_at"))
+
+
+def candidate_merge(cand: DataFrame, intake: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
+    """Insert-or-ignore an intake batch into candidates; stored rows win.
+
+    Running it again on its own output with the same batch adds nothing.
+    """
+    return cand.unionByName(new_candidates(cand, intake, as_of))
 
 
 def candidates_from_intake(intake: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:

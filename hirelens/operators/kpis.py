@@ -272,3 +272,47 @@ def snapshot_trend(snapshots: DataFrame) -> DataFrame:
         delta("median_tth_hours").alias("median_tth_delta"),
         delta("signed_pct").alias("signed_pct_delta"),
         delta("verified_pct").alias("verified_pct_delta"))
+
+
+def kpi_history(ev: DataFrame, cand: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The KPIs at each snapshot's time, over the applications loaded by then.
+
+    Applications are read once. Each falls between two snapshot times, and what is kept of that interval is
+    a count per duration. Running sums of these counts give every snapshot, its exact median included. Their
+    size depends on the number of snapshots and distinct durations, not on the number of applications.
+    """
+    in_order = Window.orderBy("snapshot_time")  # over the snapshots only
+    times = snapshots.select("snapshot_time").distinct().select(
+        "snapshot_time", F.row_number().over(in_order).alias("k"), F.lag("snapshot_time").over(in_order).alias("_after"))
+    # Applications meet the interval that holds their load time on its day; the first interval is open.
+    days = times.withColumn("_day", F.explode(F.sequence(
+        F.to_date(F.coalesce("_after", "snapshot_time")), F.to_date("snapshot_time"))))
+    first_day = F.to_date(times.select(F.min("snapshot_time")).scalar())
+    within = (F.col("created_at") <= F.col("snapshot_time")) & (F.col("_after").isNull() | (F.col("created_at") > F.col("_after")))
+    placed = known_candidate_flag(ev, cand).withColumn("_day", F.greatest(F.to_date("created_at"), first_day)).join(
+        days, "_day").where(within)
+    counts = placed.groupBy("k", F.when(F.col("_known") & both_times(), tth_hundredths()).alias("h")).agg(
+        F.count("*").alias("n"), count_if(signed()).alias("signed"), count_if(verified()).alias("verified"))
+
+    so_far = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    totals = times.join(counts.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("n", "signed", "verified")]), "k", "left").select(
+        "k", "snapshot_time", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("n", "signed", "verified")])
+    # A duration's running count holds for all snapshots up to the next interval that adds to it.
+    by_duration = Window.partitionBy("h").orderBy("k")
+    last = times.select(F.max("k")).scalar()
+    running = counts.where("h IS NOT NULL").select(
+        "h", F.sum("n").over(by_duration.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        "k", F.coalesce(F.lead("k").over(by_duration) - 1, last).alias("_until")).select(
+        "h", "n", F.explode(F.sequence("k", "_until")).alias("k"))
+    hours = running.groupBy("k").agg(
+        F.sum((F.col("h") * F.col("n")).cast("decimal(38,0)")).alias("_sum"), F.sum("n").alias("_n"),
+        F.percentile("h", 0.5, F.col("n")).alias("_median"), F.min("h").alias("_min"), F.max("h").alias("_max"))
+    kpis = totals.join(hours, "k", "left").select(
+        "snapshot_time", mean_hundredths_1dp_half_even(F.col("_sum"), F.col("_n")).alias("avg_tth_hours"),
+        hundredths_stat_1dp_half_even(F.col("_median")).alias("median_tth_hours"),
+        hundredths_stat_1dp_half_even(F.col("_min")).alias("fastest_hrs"),
+        hundredths_stat_1dp_half_even(F.col("_max")).alias("slowest_hrs"),
+        percent_half_even(F.col("signed"), F.col("n")).alias("signed_pct"),
+        percent_half_even(F.col("verified"), F.col("n")).alias("verified_pct"), F.col("n").alias("total_candidates"))
+    return snapshots.select("snapshot_id", "snapshot_time").join(kpis, "snapshot_time").select(
+        "snapshot_id", "snapshot_time", *kpis.columns[1:])

@@ -98,10 +98,12 @@ def status_share(ev: DataFrame) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("verification_status").asc_nulls_first()))
 
 
-def _repeated_key_flag(df: DataFrame, key: str, flag: str) -> DataFrame:
-    dups = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-            .where(F.col("_cnt") > 1).select(key, F.lit(True).alias(flag)))
-    return df.join(dups, key, "left")
+def _repeated_keys(df: DataFrame, key: str, with_value: bool) -> DataFrame:
+    """One violation for each row whose key occurs more than once, from a count per key alone."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    value = [F.col(key).cast("string").alias("value")] if with_value else []
+    return counts.select(key, F.lit(f"{key} unique").alias("rule"), *value,
+                         F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("col")
 
 
 def _violations(df: DataFrame, id_col: str, rules: list[tuple[str, Column, Column | None]],
@@ -114,45 +116,40 @@ def _violations(df: DataFrame, id_col: str, rules: list[tuple[str, Column, Colum
         fields.append(F.when(broken, F.struct(*parts)))
     hits = F.explode(F.array_compact(F.array(*fields))).alias("_v")
     cols = ["rule", "value"] if with_value else ["rule"]
-    return df.select(id_col, hits).select(id_col, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    broken = df.select(id_col, hits).select(id_col, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    return broken.unionByName(_repeated_keys(df, id_col, with_value))
 
 
 def event_constraint_violations(ev: DataFrame) -> DataFrame:
     """Every broken schema rule of hiring_events: required columns, allowed status, unique key."""
-    flagged = _repeated_key_flag(ev, "event_id", "_dup")
     status = F.col("verification_status")
     rules = [
         ("event_id not null", F.col("event_id").isNull(), None),
-        ("event_id unique", F.coalesce(F.col("_dup"), F.lit(False)), F.col("event_id")),
         ("candidate_id not null", F.col("candidate_id").isNull(), None),
         ("job_id not null", F.col("job_id").isNull(), None),
         ("verification_status allowed", status.isNotNull() & ~status.isin(*STATUSES), status),
     ]
-    return _violations(flagged, "event_id", rules, with_value=True)
+    return _violations(ev, "event_id", rules, with_value=True)
 
 
 def candidate_constraint_violations(cand: DataFrame) -> DataFrame:
     """Every broken schema rule of candidates: primary key and required text columns."""
-    flagged = _repeated_key_flag(cand, "candidate_id", "_dup")
-    rules = [("candidate_id not null", F.col("candidate_id").isNull(), None),
-             ("candidate_id unique", F.coalesce(F.col("_dup"), F.lit(False)), None)]
+    rules = [("candidate_id not null", F.col("candidate_id").isNull(), None)]
     rules += [(f"{c} not null", F.col(c).isNull(), None)
               for c in ("name", "email", "job_id", "job_title", "department")]
-    return _violations(flagged, "candidate_id", rules, with_value=False)
+    return _violations(cand, "candidate_id", rules, with_value=False)
 
 
 def log_constraint_violations(log: DataFrame) -> DataFrame:
     """Every broken schema rule of verification_log: key, required columns, allowed results."""
-    flagged = _repeated_key_flag(log, "log_id", "_dup")
     result = F.col("result")
     rules = [
         ("log_id not null", F.col("log_id").isNull(), None),
-        ("log_id unique", F.coalesce(F.col("_dup"), F.lit(False)), F.col("log_id")),
         ("candidate_id not null", F.col("candidate_id").isNull(), None),
         ("job_id not null", F.col("job_id").isNull(), None),
         ("result allowed", result.isNotNull() & ~result.isin(*RESULTS), result),
     ]
-    return _violations(flagged, "log_id", rules, with_value=True)
+    return _violations(log, "log_id", rules, with_value=True)
 
 
 def repeated_applications(ev: DataFrame) -> DataFrame:

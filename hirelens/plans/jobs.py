@@ -1,35 +1,28 @@
-"""Jobs that write: KPI runs, quality runs, seal checks, loads and exports.
+"""Jobs that write: loads, seal checks, KPI runs, quality runs and exports.
 
-Every job takes its input root and an output root explicitly. None overwrites
-a path that the same plan reads: reconciled or merged tables go to a new path,
-and loads only append. Each result that is written more than once is computed
-once and checkpointed into the session's shared work folder first, so no write
-recomputes it and a lost executor does not change what later writes see.
+Each run works on a set of tables (see ``hirelens.sources.table_sets``) and publishes all its changes at
+once. ``store`` is the folder of the set; it starts with the tables under ``root``, and later
+runs go on from what earlier ones published. ``run`` names the run: after a stop, the same name does
+the run again without repeating or losing rows, and a run already published only returns its result.
+Without ``store``, a job works on a set of its own in the session's work folder.
+
+Results that are used more than once are checkpointed first, so all uses see the same rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
+import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import decisions, durations, integrity, intake, kpis, quality
+from hirelens.operators import audit_log, decisions, durations, integrity, intake, kpis, quality
+from hirelens.plans import reports
 from hirelens.plans.context import Tables, extract_clock
-from hirelens.schemas import HIRING_EVENTS
 from hirelens.session import work_dir
 from hirelens.sources import csv, writers
-from hirelens.sources.tables import table_path
-
-
-def _path(root: str, name: str) -> str:
-    return os.path.join(root.rstrip("/"), name)
-
-
-def _same_path(a: str, b: str) -> bool:
-    return os.path.normpath(a.rstrip("/")) == os.path.normpath(b.rstrip("/"))
+from hirelens.sources.table_sets import Draft, TableSet
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -37,35 +30,175 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def kpi_run(spark: SparkSession, root: str, out_root: str, run_id: int, as_of=None) -> DataFrame:
-    """Compute the KPI summary, append it to the snapshot history and export the reports.
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _run(spark: SparkSession, root: str, store: str | None, run: str | None,
+         steps: Callable[[Draft], DataFrame | str]) -> DataFrame:
+    tables = TableSet(spark, store or _new_folder(spark, "tables"), root)
+    run = run or uuid.uuid4().hex
+    done = tables.result(run)
+    if done is None:
+        draft = tables.begin(run)
+        done = draft.publish(steps(draft))
+    return done
+
+
+def _load_applications(draft: Draft, clock) -> DataFrame:
+    """Append the intake rows after ``draft.progress``, quarantine those that break a rule, and return the ones added."""
+    events = draft.table("hiring_events")
+    batch = draft.table("application_intake").where(F.col("intake_seq") > draft.progress)
+    classified = _materialize(intake.classify_intake(batch, events))
+    last = classified.agg(F.max("intake_seq")).first()[0]
+    if last is None:
+        return events.limit(0)
+    added = draft.append("hiring_events", intake.accepted_applications(
+        classified, intake.id_base(classified, events), draft.progress, clock))
+    draft.append("rejected_applications", classified.where("reason IS NOT NULL"))
+    draft.progress = last
+    return added
+
+
+def _reload(draft: Draft, clock) -> None:
+    """Replace candidates and applications by what the intakes hold, and empty the histories."""
+    classified = _materialize(intake.classify_intake(draft.table("application_intake"), None))
+    draft.replace("candidates", intake.candidates_from_intake(draft.table("candidate_intake"), clock))
+    draft.replace("hiring_events", intake.accepted_applications(classified, intake.id_base(classified, None), 0, clock))
+    draft.replace("rejected_applications", classified.where("reason IS NOT NULL"))
+    for history in ("verification_log", "metric_snapshots"):
+        draft.replace(history, draft.table(history).limit(0))
+    draft.progress = classified.agg(F.max("intake_seq")).first()[0] or 0
+    csv.write_csv(durations.offer_events(draft.table("hiring_events"), draft.table("candidates")),
+                  draft.new_folder("offer_events_csv"))
+
+
+def _check_offers(draft: Draft, clock) -> DataFrame:
+    """Log a check of every signed, sealed offer and return the results."""
+    results = _materialize(integrity.verify_offer_hashes(draft.table("hiring_events")))
+    draft.append("verification_log", writers.verification_log_rows(results, draft.table("verification_log"), clock))
+    return results
 
-    Writes ``metric_snapshots`` (append), ``time_to_hire_detail.csv`` in
-    application order and ``metric_dictionary.csv``; returns the KPI row.
-    """
-    t = Tables(spark, root)
-    clock = extract_clock(spark, root, as_of)
-    summary = _materialize(kpis.kpi_summary(t.hiring_events, t.candidates))
-    writers.append_metric_snapshot(summary, table_path(out_root, "metric_snapshots"), run_id, clock)
-    csv.write_csv(durations.time_to_hire_detail(t.hiring_events, t.candidates),
-                  _path(out_root, "time_to_hire_detail.csv"))
-    csv.write_csv(t.metric_dictionary, _path(out_root, "metric_dictionary.csv"), single_file=True)
+
+def _record_kpis(draft: Draft, clock) -> DataFrame:
+    """Extend the KPI history and return the KPI row."""
+    summary = _materialize(kpis.kpi_summary(draft.table("hiring_events"), draft.table("candidates")))
+    draft.append("metric_snapshots", writers.snapshot_row(summary, draft.table("metric_snapshots"), clock))
     return summary
 
 
-def export_kpi_summary(spark: SparkSession, root: str, path: str) -> DataFrame:
+def daily_hiring_cycle(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                       as_of=None) -> DataFrame:
+    """Load both intakes, check all offers, extend the KPI history and return each KPI's change since the last snapshot."""
+    def steps(draft: Draft) -> DataFrame:
+        clock = extract_clock(spark, draft.root, as_of)
+        draft.append("candidates", intake.new_candidates(
+            draft.table("candidates"), draft.table("candidate_intake"), clock))
+        _load_applications(draft, clock)
+        _check_offers(draft, clock)
+        earlier = draft.table("metric_snapshots")
+        return decisions.kpi_changes(_record_kpis(draft, clock), earlier)
+    return _run(spark, root, store, run, steps)
+
+
+def reload_and_report(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                      as_of=None) -> DataFrame:
+    """Rebuild all tables from the two intakes, check the rebuilt offers and return the KPI row of the rebuilt tables."""
+    def steps(draft: Draft) -> DataFrame:
+        clock = extract_clock(spark, draft.root, as_of)
+        _reload(draft, clock)
+        _check_offers(draft, clock)
+        summary = _record_kpis(draft, clock)
+        csv.write_csv(summary, draft.new_folder("kpi_summary_csv"), single_file=True)
+        return summary
+    return _run(spark, root, store, run, steps)
+
+
+def tamper_audit_run(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                     as_of=None) -> DataFrame:
+    """Check all offers, log the results and return the failing ones with what earlier checks found."""
+    def steps(draft: Draft) -> DataFrame:
+        earlier = draft.table("verification_log")
+        return audit_log.tamper_audit(_check_offers(draft, extract_clock(spark, draft.root, as_of)), earlier)
+    return _run(spark, root, store, run, steps)
+
+
+def offer_verification_run(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                           as_of=None) -> DataFrame:
+    """Check every signed, sealed offer, log the results and return them. Stored status labels stay as they are."""
+    return _run(spark, root, store, run, lambda draft: _check_offers(draft, extract_clock(spark, draft.root, as_of)))
+
+
+def quality_run(spark: SparkSession, root: str, store: str | None = None, run: str | None = None, as_of=None) -> DataFrame:
+    """Run every data-quality check, log each seal check and return the check table.
+
+    A failing check is reported in the table and never stops the run.
+    """
+    def steps(draft: Draft) -> DataFrame:
+        clock = extract_clock(spark, draft.root, as_of)
+        _check_offers(draft, clock)
+        return quality.quality_report(draft.table("hiring_events"), clock)
+    return _run(spark, root, store, run, steps)
+
+
+def kpi_run(spark: SparkSession, root: str, store: str | None = None, run: str | None = None, as_of=None) -> DataFrame:
+    """Add the KPI row to the snapshot history, export the detail and the metric dictionary, and return the row."""
+    def steps(draft: Draft) -> DataFrame:
+        summary = _record_kpis(draft, extract_clock(spark, draft.root, as_of))
+        export_time_to_hire_detail(spark, draft.root, draft.new_folder("time_to_hire_detail_csv"))
+        csv.write_csv(draft.table("metric_dictionary"), draft.new_folder("metric_dictionary_csv"), single_file=True)
+        return summary
+    return _run(spark, root, store, run, steps)
+
+
+def incremental_application_load(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                                 as_of=None) -> DataFrame:
+    """Append the intake rows that no earlier load has read, and return the applications added."""
+    return _run(spark, root, store, run, lambda draft: _load_applications(draft, extract_clock(spark, draft.root, as_of)))
+
+
+def full_refresh_load(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                      as_of=None) -> DataFrame:
+    """Rebuild all tables from the two intakes, export the offer events and return the new applications."""
+    def steps(draft: Draft) -> str:
+        _reload(draft, extract_clock(spark, draft.root, as_of))
+        return "hiring_events"
+    return _run(spark, root, store, run, steps)
+
+
+def candidate_merge(spark: SparkSession, root: str, store: str | None = None, run: str | None = None,
+                    as_of=None) -> DataFrame:
+    """Add new candidates of the intake to the stored ones and return the merged table."""
+    def steps(draft: Draft) -> str:
+        draft.append("candidates", intake.new_candidates(
+            draft.table("candidates"), draft.table("candidate_intake"), extract_clock(spark, draft.root, as_of)))
+        return "candidates"
+    return _run(spark, root, store, run, steps)
+
+
+def reconcile_status(spark: SparkSession, root: str, store: str | None = None, run: str | None = None) -> DataFrame:
+    """Replace stored statuses and tamper flags by what recomputed seals say; return them per application."""
+    def steps(draft: Draft) -> DataFrame:
+        before = draft.root
+        draft.replace("hiring_events", integrity.reconcile_status(draft.table("hiring_events"), keep_all_columns=True))
+        columns = reports.reconcile_status(spark, before).columns
+        return draft.table("hiring_events").select(*columns)
+    return _run(spark, root, store, run, steps)
+
+
+def export_kpi_summary(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the one-row KPI summary as a headered single-file CSV report and return it."""
     t = Tables(spark, root)
     summary = _materialize(kpis.kpi_summary(t.hiring_events, t.candidates))
-    csv.write_csv(summary, path, single_file=True)
+    csv.write_csv(summary, path or _new_folder(spark, "kpi-summary"), single_file=True)
     return summary
 
 
-def export_offer_events(spark: SparkSession, root: str, path: str) -> DataFrame:
+def export_offer_events(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the 15-column offer-events view as CSV and return the view."""
     t = Tables(spark, root)
     view = durations.offer_events(t.hiring_events, t.candidates)
-    csv.write_csv(view, path)
+    csv.write_csv(view, path or _new_folder(spark, "offer-events"))
     return view
 
 
@@ -88,147 +221,3 @@ def export_metric_report(spark: SparkSession, root: str, path: str) -> DataFrame
         t.metric_dictionary, kpis.kpi_summary(t.hiring_events, t.candidates)))
     csv.write_csv(report, path, single_file=True)
     return report
-
-
-def offer_verification_run(spark: SparkSession, root: str, out_root: str, run_id: int,
-                           as_of=None) -> DataFrame:
-    """Re-verify every sealed signed offer and append each result to the verification log.
-
-    The results are checkpointed before the append, so the log receives
-    exactly the rows that are returned. Stored status labels are not changed.
-    """
-    t = Tables(spark, root)
-    results = _materialize(integrity.verify_offer_hashes(t.hiring_events))
-    writers.append_verification_log(results, table_path(out_root, "verification_log"),
-                                    extract_clock(spark, root, as_of))
-    return results
-
-
-def quality_run(spark: SparkSession, root: str, out_root: str, run_id: int, as_of=None) -> DataFrame:
-    """Run every data-quality check, log each seal-check result and return the check table.
-
-    A failing check is reported in the table and never stops the run.
-    """
-    t = Tables(spark, root)
-    clock = extract_clock(spark, root, as_of)
-    report = _materialize(quality.quality_report(t.hiring_events, clock))
-    offer_verification_run(spark, root, out_root, run_id, as_of)
-    return report
-
-
-def reconcile_status(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write hiring_events with status and flag reconciled from recomputed seals to a new path."""
-    source = Tables(spark, root).hiring_events
-    if _same_path(out_path, Tables(spark, root).root + "/hiring_events.parquet"):
-        raise ValueError("refusing to overwrite the table being read")
-    reconciled = integrity.reconcile_status(source, keep_all_columns=True)
-    writers.write_table(reconciled, out_path)
-    return spark.read.schema(HIRING_EVENTS).parquet(out_path)
-
-
-def candidate_merge(spark: SparkSession, root: str, out_path: str, as_of=None) -> DataFrame:
-    """Insert-or-ignore the candidate intake into candidates and write the merged table to a new path."""
-    t = Tables(spark, root)
-    if _same_path(out_path, t.root + "/candidates.parquet"):
-        raise ValueError("refusing to overwrite the table being read")
-    merged = intake.candidate_merge(t.candidates, t.candidate_intake, extract_clock(spark, root, as_of))
-    writers.write_table(merged, out_path)
-    return spark.read.parquet(out_path)
-
-
-def full_refresh_load(spark: SparkSession, root: str, out_root: str, as_of=None) -> DataFrame:
-    """Rebuild candidates and hiring_events from the two intake batches under ``out_root``.
-
-    Writes candidates and hiring_events (replaced), an empty verification_log
-    and metric_snapshots, the rejected application rows with their reason in
-    ``rejected_applications`` and the offer-events CSV of the new tables.
-    Rerunning with the same input writes the same tables.
-    """
-    t = Tables(spark, root)
-    clock = extract_clock(spark, root, as_of)
-    classified = _materialize(intake.classify_intake(t.application_intake, None))
-    cands = intake.candidates_from_intake(t.candidate_intake, clock)
-    base = F.coalesce(classified.where(F.col("reason").isNull())
-                      .select(F.max("event_id")).scalar(), F.lit(0))
-    events = intake.accepted_applications(classified, base, 0, clock)
-    writers.write_table(cands, table_path(out_root, "candidates"))
-    writers.write_table(events, table_path(out_root, "hiring_events"))
-    writers.write_table(writers.empty_verification_log(spark), table_path(out_root, "verification_log"))
-    writers.write_table(writers.empty_metric_snapshots(spark), table_path(out_root, "metric_snapshots"))
-    writers.write_table(classified.where(F.col("reason").isNotNull()),
-                        _path(out_root, "rejected_applications"))
-    new_events = spark.read.parquet(table_path(out_root, "hiring_events"))
-    new_cands = spark.read.parquet(table_path(out_root, "candidates"))
-    csv.write_csv(durations.offer_events(new_events, new_cands), _path(out_root, "offer_events.csv"))
-    return new_events
-
-
-PROGRESS_SCHEMA = ("batch_start long, batch_end long, base_id long, state string, "
-                   "recorded_at timestamp_ntz")
-
-
-def _progress(spark: SparkSession, path: str) -> list:
-    """The load's progress records (a handful of rows, one or two per batch)."""
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
-    except AnalysisException:
-        return []
-
-
-def _record(spark: SparkSession, path: str, start: int, end: int, base: int, state: str,
-            clock: dt.datetime) -> None:
-    spark.createDataFrame([(start, end, base, state, clock)], PROGRESS_SCHEMA) \
-        .write.mode("append").parquet(path)
-
-
-def incremental_application_load(spark: SparkSession, root: str, events_path: str, out_root: str,
-                                 as_of: dt.datetime | None = None,
-                                 stage_only: bool = False) -> DataFrame:
-    """Append the next intake batch to the hiring_events table at ``events_path``, resumably.
-
-    The batch is every intake row after the highest intake_seq already
-    committed (kept in ``out_root/load_progress``). A batch is first staged
-    (accepted rows and rejected rows with reasons, written idempotently under
-    ``out_root``) and recorded as staged with its id base; then it is appended
-    and recorded as committed. A rerun after a stop resumes a staged batch
-    without appending it twice, because its rows and ids are fixed at staging.
-    With ``stage_only`` the batch is staged and quarantined for review but not
-    appended; the next run commits it. Returns the batch's rows.
-    """
-    progress_path = _path(out_root, "load_progress")
-    clock = as_of or dt.datetime.now().replace(microsecond=0)
-    history = _progress(spark, progress_path)
-    committed = [r for r in history if r.state == "committed"]
-    staged_only = [r for r in history if r.state == "staged"
-                   and not any(c.batch_start == r.batch_start for c in committed)]
-    events = spark.read.schema(HIRING_EVENTS).parquet(events_path)
-    if staged_only:
-        batch = staged_only[-1]
-        start, end, base = batch.batch_start, batch.batch_end, batch.base_id
-        staged = spark.read.parquet(_path(out_root, f"staging/batch={start}"))
-    else:
-        start = max([r.batch_end for r in committed], default=0)
-        batch_rows = Tables(spark, root).application_intake.where(F.col("intake_seq") > start)
-        classified = _materialize(intake.classify_intake(batch_rows, events))
-        end_row = classified.agg(F.max("intake_seq").alias("end")).collect()[0]
-        if end_row.end is None:
-            return intake.empty_events(spark)
-        end = int(end_row.end)
-        base_row = classified.where(F.col("reason").isNull()).select("event_id").unionByName(
-            events.select("event_id")).agg(F.max("event_id").alias("m")).collect()[0]
-        base = int(base_row.m or 0)
-        accepted = intake.accepted_applications(classified, F.lit(base), start, clock)
-        writers.write_table(accepted, _path(out_root, f"staging/batch={start}"))
-        writers.write_table(classified.where(F.col("reason").isNotNull())
-                            .select("intake_seq", "event_id", "candidate_id", "reason"),
-                            _path(out_root, f"quarantine/batch={start}"))
-        _record(spark, progress_path, start, end, base, "staged", clock)
-        staged = spark.read.parquet(_path(out_root, f"staging/batch={start}"))
-        if stage_only:
-            return staged
-    # An append that stopped halfway has stored some of these rows already.
-    missing = _materialize(staged.join(events.select("event_id"), "event_id", "left_anti"))
-    if not missing.isEmpty():
-        missing.select(*HIRING_EVENTS.fieldNames()).write.mode("append").parquet(events_path)
-    _record(spark, progress_path, start, end, base, "committed", clock)
-    return staged

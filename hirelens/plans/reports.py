@@ -355,3 +355,21 @@ def verification_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of sealed signed offers with a logged check, per week of signature."""
     t = Tables(spark, root)
     return audit_log.verification_coverage(t.hiring_events, t.verification_log)
+
+
+def kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """The KPIs as they stood at each stored snapshot's time."""
+    t = Tables(spark, root)
+    return kpis.kpi_history(t.hiring_events, t.candidates, t.metric_snapshots)
+
+
+def time_to_sign_curve(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Share of applications signed within each number of days, open ones included, per department."""
+    t = Tables(spark, root)
+    return distributions.time_to_sign_curve(t.hiring_events, t.candidates, extract_clock(spark, root, as_of))
+
+
+def stage_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Applications beyond the stage limits, per department and application week."""
+    t = Tables(spark, root)
+    return distributions.stage_sla_breaches(t.hiring_events, t.candidates, t.stage_sla)

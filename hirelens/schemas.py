@@ -74,6 +74,11 @@ APPLICATION_INTAKE = _schema(
     ("offer_hash", S), ("offer_payload", S), ("verification_status", S),
     ("tamper_detected", I), ("received_at", TS))
 
+STAGE_SLA = _schema(("stage", S), ("limit_hours", D))
+
+# Intake rows that a load refused, with the first rule that each broke.
+REJECTED_APPLICATIONS = _schema(("intake_seq", L), ("event_id", L), ("candidate_id", S), ("reason", S))
+
 TABLES = {
     "candidates": CANDIDATES,
     "hiring_events": HIRING_EVENTS,
@@ -83,4 +88,9 @@ TABLES = {
     "alert_rules": ALERT_RULES,
     "candidate_intake": CANDIDATE_INTAKE,
     "application_intake": APPLICATION_INTAKE,
+    "stage_sla": STAGE_SLA,
+    "rejected_applications": REJECTED_APPLICATIONS,
 }
+
+# Tables that only loads make; an extract has none of them.
+MADE_BY_RUNS = ("rejected_applications",)

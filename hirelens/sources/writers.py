@@ -1,64 +1,30 @@
-"""Appends to the stored history tables and whole-table writes."""
+"""Rows that runs add to the stored history tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.common import as_timestamp
-from hirelens.schemas import METRIC_SNAPSHOTS, VERIFICATION_LOG
 
-def verification_log_rows(results: DataFrame, last_log_id: int, as_of: Column | str | dt.datetime) -> DataFrame:
-    """Seal-check results shaped as verification_log rows, numbered above ``last_log_id``."""
+
+def verification_log_rows(results: DataFrame, log: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
+    """Seal-check results as rows of the verification ``log``, numbered above the ones it has."""
+    last = F.coalesce(log.select(F.max("log_id")).scalar(), F.lit(0))
     return results.select(
-        (F.lit(last_log_id).cast("long") + F.col("event_id")).alias("log_id"),
+        (last + F.col("event_id")).alias("log_id"),
         "candidate_id", "job_id", as_timestamp(as_of).alias("verified_at"),
         "expected_hash", "actual_hash", "result", "notes")
 
 
-def append_verification_log(results: DataFrame, path: str, as_of: Column | str | dt.datetime) -> None:
-    """Append one run's seal-check results to the verification log, partitioned by check date."""
-    try:
-        stored = results.sparkSession.read.schema(VERIFICATION_LOG).parquet(path)
-        last = stored.agg(F.max("log_id")).first()[0] or 0
-    except AnalysisException:
-        last = 0
-    rows = verification_log_rows(results, last, as_of)
-    (rows.withColumn("check_date", F.to_date("verified_at"))
-     .write.mode("append").partitionBy("check_date").parquet(path))
-
-
-def snapshot_row(kpis: DataFrame, run_id: int, as_of: Column | str | dt.datetime) -> DataFrame:
-    """The KPI summary shaped as one metric_snapshots row of one run."""
+def snapshot_row(kpis: DataFrame, snapshots: DataFrame, as_of: Column | str | dt.datetime) -> DataFrame:
+    """The KPI summary as the next row of ``snapshots``."""
+    last = F.coalesce(snapshots.select(F.max("snapshot_id")).scalar(), F.lit(0))
     return kpis.select(
-        F.lit(run_id).cast("long").alias("snapshot_id"), as_timestamp(as_of).alias("snapshot_time"),
+        (last + 1).cast("long").alias("snapshot_id"), as_timestamp(as_of).alias("snapshot_time"),
         *[F.col(c).cast("double").alias(c) for c in ("avg_tth_hours", "median_tth_hours",
                                                        "fastest_hrs", "slowest_hrs",
                                                        "signed_pct", "verified_pct")],
         F.col("total_candidates").cast("long").alias("total_candidates"))
-
-
-def append_metric_snapshot(kpis: DataFrame, path: str, run_id: int,
-                           as_of: Column | str | dt.datetime) -> None:
-    """Append one KPI run to the snapshot history."""
-    snapshot_row(kpis, run_id, as_of).write.mode("append").parquet(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
-def empty_verification_log(spark) -> DataFrame:
-    return spark.createDataFrame([], VERIFICATION_LOG)
-
-
-def empty_metric_snapshots(spark) -> DataFrame:
-    return spark.createDataFrame([], METRIC_SNAPSHOTS)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.plans import jobs, reports
-from hirelens.schemas import HIRING_EVENTS
 from hirelens.sources import csv
+from hirelens.sources.table_sets import Draft, TableSet
+from hirelens.sources.tables import read_table
 from tests.conftest import data_root
 
 AS_OF = dt.datetime(2026, 7, 3)
@@ -34,72 +35,83 @@ def test_offer_events_csv_round_trip(spark, scratch_dir):
     assert rows(csv.read_csv(spark, path, view.schema)) == rows(view)
 
 
-def test_kpi_run_writes_history_and_reports(spark, scratch_dir):
-    summary = jobs.kpi_run(spark, data_root("sf0.01"), scratch_dir, run_id=7, as_of=AS_OF)
-    snap = spark.read.parquet(os.path.join(scratch_dir, "metric_snapshots.parquet")).collect()
-    assert len(snap) == 1 and snap[0].snapshot_id == 7
-    assert snap[0].total_candidates == summary.collect()[0].total_candidates
-    detail = csv.read_csv(spark, os.path.join(scratch_dir, "time_to_hire_detail.csv"),
-                          reports.time_to_hire_detail(spark, data_root("sf0.01")).schema)
-    assert detail.count() == reports.time_to_hire_detail(spark, data_root("sf0.01")).count()
-
-
-def test_verification_runs_append_unique_log_ids(spark, scratch_dir):
-    root = data_root("odd")
-    first = jobs.offer_verification_run(spark, root, scratch_dir, run_id=1, as_of=AS_OF)
-    jobs.quality_run(spark, root, scratch_dir, run_id=2, as_of=AS_OF)
-    log = spark.read.parquet(os.path.join(scratch_dir, "verification_log.parquet"))
-    assert log.count() == 2 * first.count()
-    assert log.select("log_id").distinct().count() == log.count()
-
-
-def _events_table(spark, root, folder):
-    spark.read.schema(HIRING_EVENTS).parquet(f"{root}/hiring_events.parquet").write.parquet(folder)
-    return folder
-
-
-def test_incremental_load_resumes_without_duplicates(spark, scratch_dir):
-    root = data_root("odd")
-    events = _events_table(spark, root, os.path.join(scratch_dir, "events"))
-    before = spark.read.parquet(events).count()
-    out = os.path.join(scratch_dir, "load")
-    staged = jobs.incremental_application_load(spark, root, events, out, AS_OF, stage_only=True)
-    n = staged.count()
-    assert spark.read.parquet(events).count() == before
-    jobs.incremental_application_load(spark, root, events, out, AS_OF)
-    assert spark.read.parquet(events).count() == before + n
-    again = jobs.incremental_application_load(spark, root, events, out, AS_OF)
-    assert again.count() == 0
-    table = spark.read.parquet(events)
-    assert table.count() == before + n
-    assert table.select("event_id").distinct().count() == table.count() - (
-        before - spark.read.parquet(f"{root}/hiring_events.parquet").select("event_id").distinct().count())
-    expected = reports.incremental_application_load(spark, root, 0, AS_OF)
-    assert n == expected.count()
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert quarantine.count() == reports.application_intake_rejects(spark, root).count()
-
-
-def test_full_refresh_is_repeatable(spark, scratch_dir):
-    root = data_root("odd")
-    first = os.path.join(scratch_dir, "a")
-    second = os.path.join(scratch_dir, "b")
-    jobs.full_refresh_load(spark, root, first, AS_OF)
-    jobs.full_refresh_load(spark, root, second, AS_OF)
-    for table in ("candidates.parquet", "hiring_events.parquet", "rejected_applications"):
-        assert rows(spark.read.parquet(f"{first}/{table}")) == rows(spark.read.parquet(f"{second}/{table}"))
-    assert spark.read.parquet(f"{first}/verification_log.parquet").count() == 0
-    events = spark.read.parquet(f"{first}/hiring_events.parquet")
-    assert events.select("event_id").distinct().count() == events.count()
-    assert events.where(F.col("created_at") != F.lit(AS_OF)).count() == 0
-
-
-def test_writes_never_replace_the_source(spark, scratch_dir):
-    root = data_root("odd")
-    with pytest.raises(ValueError):
-        jobs.reconcile_status(spark, root, f"{root}/hiring_events.parquet")
-    out = jobs.reconcile_status(spark, root, os.path.join(scratch_dir, "reconciled"))
-    assert out.count() == spark.read.parquet(f"{root}/hiring_events.parquet").count()
+def counts(spark, root):
+    return {t: read_table(spark, root, t).count() for t in (
+        "hiring_events", "candidates", "verification_log", "metric_snapshots", "rejected_applications")}
+
+
+def test_stopped_cycle_neither_repeats_nor_loses_rows(spark, scratch_dir, monkeypatch):
+    root, store = data_root("odd"), f"{scratch_dir}/store"
+    before = counts(spark, root)
+    write, writes = Draft._write, []
+
+    def stop_at_fourth_write(draft, name, df):
+        writes.append(name)
+        if len(writes) == 4:
+            raise RuntimeError("stopped")
+        return write(draft, name, df)
+
+    monkeypatch.setattr(Draft, "_write", stop_at_fourth_write)
+    with pytest.raises(RuntimeError):
+        jobs.daily_hiring_cycle(spark, root, store, run="monday")
+    old = TableSet(spark, store).latest()
+    assert writes[:3] == ["candidates", "hiring_events", "rejected_applications"] and counts(spark, old) == before
+
+    first = rows(jobs.daily_hiring_cycle(spark, root, store, run="monday"))
+    new = TableSet(spark, store).latest()
+    accepted = reports.incremental_application_load(spark, root, 0).count()
+    after = counts(spark, new)
+    assert after == {
+        "hiring_events": before["hiring_events"] + accepted, "candidates": reports.candidate_merge(spark, root).count(),
+        "verification_log": before["verification_log"] + reports.verification_tally(spark, new).first().checked,
+        "metric_snapshots": before["metric_snapshots"] + 1,
+        "rejected_applications": reports.application_intake_rejects(spark, root).count()}
+    assert rows(jobs.daily_hiring_cycle(spark, root, store, run="monday")) == first
+    assert TableSet(spark, store).latest() == new and counts(spark, old) == before
+
+    # The next run finds no new intake rows, and its previous values are the first run's.
+    second = {r.metric_key: r for r in jobs.daily_hiring_cycle(spark, root, store, run="tuesday").collect()}
+    last = counts(spark, TableSet(spark, store).latest())
+    assert last["hiring_events"] == after["hiring_events"] and last["metric_snapshots"] == after["metric_snapshots"] + 1
+    assert {k: (r.previous_value, r.change) for k, r in second.items()} == {
+        key: (value, value and 0.0) for key, _, value, _ in first}
+    log = read_table(spark, TableSet(spark, store).latest(), "verification_log")
+    new_ids = log.where(F.col("verified_at") == F.lit(AS_OF)).select("log_id")
+    assert new_ids.distinct().count() == new_ids.count() > 0
+
+
+def test_reload_shows_old_or_new_tables(spark, scratch_dir):
+    root, store = data_root("odd"), f"{scratch_dir}/store"
+    old = TableSet(spark, store, root).latest()
+    before = counts(spark, old)
+    first = jobs.reload_and_report(spark, root, store, run="a")
+    new = TableSet(spark, store).latest()
+    assert counts(spark, old) == before
+    assert rows(reports.kpi_summary(spark, new)) == rows(first)
+    stored = counts(spark, new)
+    assert stored["metric_snapshots"] == 1
+    assert stored["verification_log"] == reports.verification_tally(spark, new).first().checked
+    assert rows(jobs.reload_and_report(spark, root, store, run="b")) == rows(first)
+    assert counts(spark, TableSet(spark, store).latest()) == stored
+
+
+def test_a_run_that_others_overtook_is_refused(spark, scratch_dir):
+    tables = TableSet(spark, f"{scratch_dir}/store", data_root("odd"))
+    early, late = tables.begin("early"), tables.begin("late")
+    early.publish("alert_rules")
+    with pytest.raises(RuntimeError):
+        late.publish("alert_rules")
+    # A writer that stopped before its manifest was complete leaves an empty folder, which is passed over.
+    os.makedirs(f"{scratch_dir}/store/versions/version=2/_temporary")
+    tables.begin("next").publish("alert_rules")
+    assert tables.latest().endswith("version=3") and tables.result("next").count() == 6
+
+
+def test_reconciled_statuses_are_stored(spark, scratch_dir):
+    root, store = data_root("odd"), f"{scratch_dir}/store"
+    got = jobs.reconcile_status(spark, root, store)
+    assert rows(got) == rows(reports.reconcile_status(spark, root))
+    assert reports.status_reconciliation_diff(spark, TableSet(spark, store).latest()).count() == 0
 
 
 def test_detail_csv_keeps_application_order(spark, scratch_dir):
@@ -117,19 +129,3 @@ def test_metric_report_csv_round_trip(spark, scratch_dir):
     report = jobs.export_metric_report(spark, data_root("sf0.01"), path)
     assert rows(csv.read_csv(spark, path, report.schema)) == rows(report)
     assert report.count() == 7
-
-
-def test_incremental_load_completes_a_half_done_append(spark, scratch_dir):
-    root = data_root("odd")
-    events = _events_table(spark, root, os.path.join(scratch_dir, "events"))
-    before = spark.read.parquet(events).count()
-    out = os.path.join(scratch_dir, "load")
-    staged = jobs.incremental_application_load(spark, root, events, out, AS_OF, stage_only=True)
-    staged.limit(3).select(*HIRING_EVENTS.fieldNames()).write.mode("append").parquet(events)
-    jobs.incremental_application_load(spark, root, events, out, AS_OF)
-    assert spark.read.parquet(events).count() == before + staged.count()
-
-
-def test_reports_read_what_a_full_refresh_writes(spark, scratch_dir):
-    jobs.full_refresh_load(spark, data_root("odd"), scratch_dir, AS_OF)
-    assert reports.kpi_summary(spark, scratch_dir).first().total_candidates > 0
