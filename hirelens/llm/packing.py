@@ -12,65 +12,30 @@ one window per partition is left with padding.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hirelens.llm.shingles import in_chunks
+from hirelens.llm.token_shards import END, SPLIT
 
 LENGTH = 2048
 END_ID = 1
-# Byte-level tokenizers never join characters across a lone space, nor a letter and the sign after it.
-# "|" is no such sign here, because it stands inside the end-of-text token.
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SIGN = re.compile(r"(?<=[^\W\d_])(?=[^\w\s|])")
-LONG_WORD = 50_000
-
 PIECES = ("sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
           "ids binary")
 
 
-class WordEncoder:
-    """Token ids of texts as unsigned 32-bit integers; short words are encoded once and remembered."""
-
-    def __init__(self, spec: str, remember: int = 400_000):
-        self._tokenizer, self._remember = Tokenizer.from_str(spec), remember
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    def _encode_one(self, text: str) -> bytes:
-        return b"".join(self._ids(SIGN.split(text) if len(text) > LONG_WORD else [text]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.split(" ") for t in texts]
-        new = set().union(*(w[1:] for w in words)) - self._known.keys()
-        # White space beside a space belongs together with it.
-        ragged = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        for i, w in enumerate(words):
-            if not w[0] or w[0][-1].isspace() or not ragged.isdisjoint(w):
-                words[i] = LONE_SPACE.split(texts[i])
-        if len(self._known) > self._remember:
-            self._known = {}
-        new = [w for w in set().union(*(w[1:] for w in words)) - self._known.keys() if len(w) <= 64]
-        self._known.update(zip(new, self._ids([" " + w for w in new])))
-        known, out = self._known, []
-        for first, *rest in words:
-            try:
-                ids = [known[w] for w in rest]
-            except KeyError:
-                ids = [known.get(w) or self._encode_one(" " + w) for w in rest]
-            out.append(self._encode_one(first) + b"".join(ids))
-        return out
+def encoding(ranks: bytes) -> tiktoken.Encoding:
+    """Byte-pair encoding by a file of token ranks; the end-of-text mark in a text is one token."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": END})
 
 
 class Packer:
@@ -147,7 +112,7 @@ class Packer:
                 self._store(window, used // 4)
 
 
-def _pack(spec: str, length: int, end_id: int):
+def _pack(ranks: bytes, length: int, end_id: int):
     end = np.uint32(end_id).tobytes()
 
     def rows(windows: list[list[tuple]], first: int) -> pa.RecordBatch:
@@ -162,13 +127,13 @@ def _pack(spec: str, length: int, end_id: int):
             names=["sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(spec), Packer(length)
+        encode, packer = encoding(ranks).encode_to_numpy, Packer(length)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             docs, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
             for i, j in in_chunks(texts):
-                for doc, ids in zip(docs[i:j], encoder.encode(texts[i:j])):
-                    packer.add(doc, ids + end)
+                for doc, text in zip(docs[i:j], texts[i:j]):
+                    packer.add(doc, encode(text, allowed_special="all").astype("<u4").tobytes() + end)
                 if packer.full:
                     yield rows(packer.full, number)
                     number += len(packer.full)
@@ -179,7 +144,7 @@ def _pack(spec: str, length: int, end_id: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, length: int = LENGTH,
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int = LENGTH,
                    end_id: int = END_ID) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text) into sequences of at most ``length`` tokens.
 
@@ -189,12 +154,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, length: i
     A NULL doc_id stays NULL, repeated rows are packed each, other columns are ignored, and an empty
     table gives no rows. Write the result before using it twice if the order of ``docs`` can change.
 
-    ``tokenizer_path`` is a byte-level tokenizer file, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    ``ranks_path`` is a file of token ranks, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
     """
-    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        spec = file.read()
+    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        _pack(spec, length, end_id), PIECES)
+        _pack(ranks, length, end_id), PIECES)
 
 
 def padded_sequences(pieces: DataFrame, length: int = LENGTH, pad_id: int = 0) -> DataFrame:

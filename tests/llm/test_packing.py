@@ -75,12 +75,11 @@ def test_too_many_open_windows_are_joined():
     assert sum(len(p[3]) for w in packer.full for p in w) == 200 * 4 * 51 and len(packer.full) == 102
 
 
-def test_long_words_are_cut_between_letters_and_signs(monkeypatch):
-    monkeypatch.setattr(packing, "LONG_WORD", 10)
-    with open(PATH, encoding="utf-8") as file:
-        encoder = packing.WordEncoder(file.read())
-    texts = ["日本語。中国語、" * 40, "x " + "abc,def.ghi<|endoftext|>jk's" * 5]
-    assert [np.frombuffer(x, np.uint32).tolist() + [1] for x in encoder.encode(texts)] == [reference(t) for t in texts]
+def test_long_unbroken_texts():
+    with open(PATH.replace(".json", ".tiktoken"), "rb") as file:
+        encode = packing.encoding(file.read()).encode_to_numpy
+    for text in ("日本語。中国語、" * 4000, "abc,def.ghi<|endoftext|>jk's" * 3000, "a" * 200_000, " " * 20_000 + "x"):
+        assert encode(text, allowed_special="all").tolist() + [1] == reference(text)
 
 
 def test_empty_table(spark):
