@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm import signature_tree
@@ -32,6 +32,7 @@ PERCENT = 90
 BLOCK_ROWS = 2000
 HUBS = 16
 LARGE = 512  # Larger sets also get a parity map.
+SLOTS = 2**26
 
 SUMMARY = ("doc_id bigint, n bigint, set_id bigint, keys array<bigint>, prefix array<bigint>, bitmap binary, "
            "parity binary")
@@ -89,17 +90,37 @@ def _summaries(width: int, percent: int):
     return run
 
 
-def _full_sets(width: int):
-    """Sets of the texts that have the wanted id; documents that share a doc_id may bring other texts."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit for each slot of a fixed number, set for the slots of ``ids`` (doc_id)."""
+    # The bitmap functions number bits from 1, in buckets of 32,768.
+    slots = ids.select((_slot() + 1).alias("slot")).withColumn("bucket", F.bitmap_bucket_number("slot"))
+    rows = slots.repartition("bucket").groupBy("bucket").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    marked = np.zeros(SLOTS // 8, np.uint8)
+    for row in rows:
+        marked[4096 * (row.bucket - 1):4096 * row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return marked
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``set_id`` and ``tokens`` of the documents with these ids, and of some more, without a shuffle of texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _texts(batches):
-            doc, h = shingle_sets(texts, width)
-            n = np.bincount(doc, minlength=len(texts))
-            right = _set_ids(n, _scramble(h)).view(np.int64) == batch.column("set_id").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id").filter(pa.array(right)), _lists(h[right[doc]], n[right])],
-                names=["set_id", "tokens"])
-    return run
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            for _, texts in _texts([batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0))]):
+                doc, h = shingle_sets(texts, width)
+                n = np.bincount(doc, minlength=len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_set_ids(n, _scramble(h)).view(np.int64)), _lists(h, n)], names=["set_id", "tokens"])
+
+    return docs.select(_slot().alias("slot"), "text").mapInArrow(
+        run, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -205,12 +226,10 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     sets = summary.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
 
-    keyed = sets.where("doc_id IS NOT NULL").select("set_id", "doc_id", F.explode("keys").alias("key"))
+    keyed = sets.select("set_id", "doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     member = materialise(keyed.join(shared, "key"), "min-hash-blocks")
-    wanted = member.select("doc_id", "set_id").distinct()
-    tokens = docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        _full_sets(width), "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"])
+    tokens = _full_sets(docs, member, width)
     parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     hub = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / HUBS)) == 0
     own_part = F.pmod(F.xxhash64("set_id", F.lit(1)), parts).cast("int")
@@ -243,9 +262,8 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     possible = materialise(_in_blocks(rows).mapInArrow(_possible_links(percent), "a bigint, b bigint").distinct(),
                            "possible-links")
     ends = possible.select(F.col("a").alias("set_id")).unionByName(possible.select(F.col("b").alias("set_id"))).distinct()
-    ends = materialise(ends.join(sets.select("set_id", "doc_id"), "set_id"), "possible-sets")
-    tokens = materialise(docs.join(ends, "doc_id").select("set_id", "text").mapInArrow(
-        _full_sets(width), "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"]), "possible-tokens")
+    tokens = _full_sets(docs, ends.join(sets, "set_id"), width)
+    tokens = materialise(tokens.join(ends, "set_id", "left_semi"), "possible-tokens")
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
     union = F.size("x.tokens") + F.size("y.tokens") - common
     late = (possible.join(tokens.alias("x"), F.col("a") == F.col("x.set_id"))
