@@ -27,7 +27,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones calls toxic."""
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     docs = with_row_keys(docs)
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 

@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labels is held out from training."""
     docs, held_out = _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
 

@@ -3,12 +3,13 @@
 The kernel compares short strings by the runs of four characters they share in order, gaps
 allowed; a run counts less the longer the stretch that it spans. An insult
 with a character put in, left out or a new ending therefore stays close to its
-plain form. Training and scoring look at single words, split at white space: a clean
+plain form. Training and scoring look at single words, split at white space; three or more single
+characters in a row count as one more word, so an insult spelled with spaces is seen, too. A clean
 document makes all of its words clean, and a toxic document is toxic through the words that
-respond most. An insult spelled with spaces, or made of several harmless words, is not seen. A fixed set of landmark words gives every word Nystroem features, on which
-a linear support vector machine is fitted. Its decision is a sum over runs, so
-it is folded into one table of run weights, and scoring a word costs a few
-dozen look-ups instead of a kernel with every landmark.
+respond most. An insult made of several harmless words is not seen. A fixed set of landmark
+words gives every word Nystroem features, on which a linear support vector machine is fitted. Its
+decision is a sum over runs, so it is folded into one table of run weights, and scoring a word
+costs a few dozen look-ups instead of a kernel with every landmark.
 
 A document's score is a logistic function of its two strongest word responses, so
 one doubtful word in a long text is not enough.
@@ -16,6 +17,7 @@ one doubtful word in a long text is not enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\s]+"
+SPELLED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 SPAN = 6
 DECAY = 0.6
 WINDOW = 24
@@ -41,6 +43,12 @@ class ToxicityModel:
     pooling: np.ndarray
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """Lower-case words of a text, with words that are spelled with spaces put together."""
+    text = (text or "").lower()
+    return {*text.split(), *("".join(run.split()) for run in SPELLED.findall(text))}
+
+
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of each word, padded with 0, and each row's word; long words give overlapping rows.
 
@@ -75,8 +83,8 @@ def _quads(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_responses(words: list[str], quads: np.ndarray, bias: float) -> np.ndarray:
     """Decision value of each word; a long word responds as its strongest part."""
     out = np.full(len(words), -np.inf)
-    for start in range(0, len(words), 20_000):
-        codes, owner = _characters(words[start:start + 20_000])
+    for start in range(0, len(words), 5_000):
+        codes, owner = _characters(words[start:start + 5_000])
         ids, weights = _quads(codes)
         np.maximum.at(out, owner + start, (quads[ids] * weights).sum(1) + bias)
     return out
@@ -94,7 +102,7 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 250,
     return w[:-1], w[-1]
 
 
-def _kernel(a: tuple, b: tuple, chunk: int = 1000) -> np.ndarray:
+def _kernel(a: tuple, b: tuple, chunk: int = 200) -> np.ndarray:
     """Subsequence kernel between two lists of words given by their quads."""
     used, place = np.unique(b[0], return_inverse=True)
     dense = np.zeros((len(used), len(b[0])), np.float32)
@@ -113,45 +121,57 @@ def _kernel(a: tuple, b: tuple, chunk: int = 1000) -> np.ndarray:
 def _fit_words(words: np.ndarray, positives: np.ndarray, times: np.ndarray, negatives: np.ndarray,
                marks: np.ndarray) -> tuple[np.ndarray, float]:
     """Run weights and bias that separate positive from negative words, with ``marks`` as landmarks."""
-    def features(index: np.ndarray) -> tuple:
-        codes, part = _characters([words[i][:WINDOW - 2] for i in index])
-        return _quads(codes[np.unique(part, return_index=True)[1]])
+    def features(index: np.ndarray) -> tuple[tuple, np.ndarray]:
+        codes, part_of = _characters([words[i] for i in index])
+        return _quads(codes), part_of
 
-    landmarks = features(marks)
+    landmarks, _ = features(marks)
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks))
     kept = values > 1e-6 * values[-1]
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
     weight = np.concatenate([times / times.sum(), np.full(len(negatives), 1 / len(negatives))])
-    w, bias = _fit_svm(_kernel(features(np.concatenate([positives, negatives])), landmarks) @ whiten, y, weight)
+    # A long word is several examples, one for each part, and they share its weight.
+    examples, word = features(np.concatenate([positives, negatives]))
+    w, bias = _fit_svm(_kernel(examples, landmarks) @ whiten, y[word], (weight / np.bincount(word))[word])
     table = np.zeros(TABLE)
     np.add.at(table, landmarks[0], landmarks[1] * (whiten @ w)[:, None])
     return table, bias
 
 
-def fit(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 12_000, landmarks: int = 320,
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, long_text: int = 12_000, landmarks: int = 320,
         rounds: int = 3, seed: int = 7) -> ToxicityModel:
-    """Fit on a bounded sample of ``labelled`` (text, toxic 0/1): at most ``max_documents`` rows a label.
+    """Fit on a bounded sample of the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) call toxic or clean.
 
-    Only texts of up to ``max_chars`` characters are sampled, because the label of a short
-    text says more about its words. Rows without a label are ignored. With no toxic or
-    no clean text at all, the model gives every text a low score.
+    At most ``max_documents`` clean documents and half as many toxic ones are taken. Texts of more than
+    ``long_text`` characters only count for a label that has no shorter ones, because the label of a short
+    text says more about its words. Texts are drawn by their hashes, so only the texts drawn leave the
+    executors. Rows without a label, an id or a text are ignored. With no toxic or no clean text at
+    all, the model gives every text a low score.
     """
-    pool = (labelled.where(F.col("toxic").isin(0, 1) & (F.length("text").between(1, max_chars)))
-            .select("text", "toxic").withColumn("_order", F.xxhash64("text", F.lit(seed))))
-    sample = pd.concat([pool.where(F.col("toxic") == label).orderBy("_order").limit(size).toPandas()
-                        for label, size in ((1, max_documents // 2), (0, max_documents))])
-    return fit_sample(sample, landmarks, rounds, seed)
+    mark = F.xxhash64("text", F.lit(seed)).alias("_mark")
+    thin = docs.where("text <> ''").select("doc_id", mark, (F.length("text") > long_text).alias("_long"))
+    pool = thin.join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id").drop_duplicates(["_mark", "toxic"])
+    drawn = []
+    for label, size in ((1, max_documents // 2), (0, max_documents)):
+        rows = pool.where(F.col("toxic") == label).orderBy("_long", "_mark").limit(size).collect()
+        drawn += [r for r in rows if not r["_long"]] or rows
+    chosen = docs.sparkSession.createDataFrame(
+        [(r["_mark"], int(r["toxic"])) for r in drawn], "_mark bigint, toxic int")
+    sample = docs.select(mark, "text").join(F.broadcast(chosen), "_mark").drop_duplicates(["_mark", "toxic"])
+    return fit_sample(sample.orderBy("toxic", "_mark").select("text", "toxic").toPandas(), landmarks, rounds, seed)
 
 
 def fit_sample(sample: pd.DataFrame, landmarks: int = 320, rounds: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit on all rows of ``sample`` (text, toxic 0/1)."""
-    bags = [sorted(set(t.lower().split())) for t in sample["text"]]
     toxic = sample["toxic"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(TABLE), 0.0, np.array([0.0, 0.0, -3.0]))
 
-    flat, words = pd.factorize(np.array([w for bag in bags for w in bag], dtype=object))
+    number: dict[str, int] = {}
+    bags = [np.array([number.setdefault(w, len(number)) for w in sorted(distinct_words(t))], np.int64)
+            for t in sample["text"]]
+    flat, words = np.concatenate(bags), np.array(list(number), dtype=object)
     owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
     bad = np.bincount(flat[toxic[owner]], minlength=len(words))
     good = np.bincount(flat[~toxic[owner]], minlength=len(words))
@@ -228,7 +248,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         known: dict[str, float] = {}
         for texts in batches:
             out = np.full((len(texts), 2), -3.0)
-            split = [set((t or "").lower().split()) for t in texts]
+            split = [distinct_words(t) for t in texts]
             new = list(set().union(*split) - known.keys())
             if len(known) > 1_000_000:
                 known, new = {}, list(set().union(*split))

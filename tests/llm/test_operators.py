@@ -186,12 +186,19 @@ def test_toxicity_on_held_out_texts(spark):
             text.insert(random.randrange(len(text)), random.choice(["zworx", "qulvump"]) + random.choice(endings))
         return i, " ".join(text), toxic
     train = [row(i, i % 4 == 0, ["", "en", "ity", "os"]) for i in range(600)]
-    model = toxicity.fit(spark.createDataFrame([(i, t, int(y)) for i, t, y in train], "doc_id long, text string, toxic int"))
-    test = [row(i, i % 2, ["ag", "", "im"]) for i in range(100)] + [(100, None, 0), (101, "", 0)]
+    long = ("x " * 7000, "y" * 50)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in train] + [(700, long[0]), (701, long[1]), (702, None), (None, "a")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in train] + [(700, 0), (701, 0), (702, 1), (703, 1), (None, 1)],
+                                   "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    test = [row(i, i % 2, ["ag", "", "im"]) for i in range(100)] + [
+        (100, None, 0), (101, "", 0), (102, words(9) + " z w o r x " + words(9) + " q u l v u m p", 1)]
     got = toxicity.score_toxicity(spark.createDataFrame(test, "doc_id long, text string, score int"), model).collect()
     right = sum(r.predicted == test[r.doc_id][2] for r in got)
     assert right >= 0.9 * len(test)
-    assert all(0 <= r.score <= 1 for r in got) and got[-1].predicted == 0
+    assert all(0 <= r.score <= 1 for r in got)
+    assert [r.predicted for r in got[-3:]] == [0, 0, 1]  # the last one spells its insults with spaces
 
 
 def test_jaccard_keeps_texts_of_a_shared_doc_id_apart(spark):
