@@ -12,9 +12,11 @@ micro-batch ended:
   ids.
 * Seal checks are a stateless map written to a file sink, which commits each
   batch exactly once through its metadata log.
+* Tamper alerts keep one flag per failing offer in the state store, so an alert that was
+  raised before a restart is not raised again.
 * Running aggregates keep their groups in the state store and rewrite the
   complete result table after each batch. Their state is small by nature: one
-  row for the headline counts, one per application week, one per failing offer.
+  row for the headline counts, one per application week.
   No watermark drops late rows: a week stays open however late its rows come.
 """
 
@@ -22,18 +24,24 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from hirelens.operators import integrity, intake, kpis
 from hirelens.schemas import APPLICATION_INTAKE, CANDIDATE_INTAKE, CANDIDATES, HIRING_EVENTS
 from hirelens.session import work_dir
-from hirelens.sources.tables import table_path
+from hirelens.sources.tables import read_table, table_path
+
+
+# So many ids above the stored ones are left to rows that bring their own.
+FREE_IDS = 2**40
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -81,8 +89,8 @@ def start_application_ingest(stream: DataFrame, stored_events_path: str, sink_pa
 
     Event ids already stored at ``stored_events_path`` or accepted by an
     earlier micro-batch are known; a repeat is quarantined with its reason.
-    A new id is the stored maximum plus the row's intake_seq, unique because
-    intake_seq is. ``created_at`` is the time the micro-batch is processed.
+    A new id is the row's intake_seq above a range kept free for supplied ids, which may
+    still arrive later. ``created_at`` is the time the micro-batch is processed.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -92,9 +100,9 @@ def start_application_ingest(stream: DataFrame, stored_events_path: str, sink_pa
         if earlier is not None:
             known = known.unionByName(earlier.select("event_id"))
         classified = intake.classify_intake(batch, known)
-        # New ids are the stored maximum plus the arrival key: fixed for every
-        # row whatever batch it lands in, so a replay or restart renumbers nothing.
-        base = F.coalesce(stored.select(F.max("event_id")).scalar(), F.lit(0))
+        # New ids come from the arrival key: fixed for every row whatever batch it lands in, so a
+        # replay or restart renumbers nothing.
+        base = F.coalesce(stored.select(F.max("event_id")).scalar(), F.lit(0)) + FREE_IDS
         accepted = intake.accepted_applications(classified, base, 0,
                                                 F.current_timestamp().cast("timestamp_ntz"))
         _write_batch_partition(accepted, sink_path, batch_id)
@@ -135,11 +143,20 @@ def _start_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
 
 
 def start_offer_verification(stream: DataFrame, sink_path: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
-    """Verify each sealed signed offer as it arrives and log every result exactly once."""
-    results = integrity.verify_offer_hashes(stream).withColumn(
-        "verified_at", F.current_timestamp().cast("timestamp_ntz"))
-    return (results.writeStream.format("parquet").option("path", sink_path)
+                             trigger: dict | None = None, last_log_id: int = 0) -> StreamingQuery:
+    """Verify each sealed signed offer as it arrives and log every result exactly once.
+
+    The sink holds verification_log rows, numbered above ``last_log_id``, with the event_id of each.
+    """
+    results = integrity.verify_offer_hashes(stream).select(
+        (F.lit(last_log_id) + F.col("event_id")).alias("log_id"), "candidate_id", "job_id",
+        F.current_timestamp().cast("timestamp_ntz").alias("verified_at"),
+        "expected_hash", "actual_hash", "result", "notes", "event_id")
+    return _start_append(results, sink_path, checkpoint, trigger)
+
+
+def _start_append(rows: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (rows.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -154,13 +171,33 @@ def _start_complete(aggregated: DataFrame, sink_path: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _raise_once(offer: tuple, batches: Iterator[pd.DataFrame], raised: GroupState) -> Iterator[pd.DataFrame]:
+    """One row for an offer's failures in this micro-batch; it is an alert if none was raised before."""
+    events = pd.concat([b["event_id"] for b in batches])
+    new = not raised.exists
+    raised.update((True,))
+    yield pd.DataFrame({"candidate_id": [offer[0]], "job_id": [offer[1]], "offer_hash": [offer[2]],
+                        "first_event_id": [events.min()], "failing_rows": [len(events)], "alert": [new]})
+
+
 def start_tamper_alerts(stream: DataFrame, sink_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep one alert per distinct failing offer (candidate, job, stored hash) up to date."""
+    """Append one alert per distinct failing offer (candidate, job, stored hash), also across restarts.
+
+    Later failures of the same offer are appended with ``alert`` false, so that they can be counted.
+    """
     failing = integrity.verify_offer_hashes(stream).where(F.col("result") == "FAIL")
-    alerts = failing.groupBy("candidate_id", "job_id", F.col("expected_hash").alias("offer_hash")) \
-        .agg(F.min("event_id").alias("first_event_id"), F.count(F.lit(1)).alias("failing_rows"))
-    return _start_complete(alerts, sink_path, checkpoint, trigger)
+    found = failing.select("event_id", "candidate_id", "job_id", "expected_hash").groupBy(
+        "candidate_id", "job_id", "expected_hash").applyInPandasWithState(
+        _raise_once, "candidate_id string, job_id string, offer_hash string, first_event_id long, failing_rows long, "
+        "alert boolean", "raised boolean", "append", "NoTimeout")
+    return _start_append(found, sink_path, checkpoint, trigger)
+
+
+def offers_alerted(found: DataFrame) -> DataFrame:
+    """What ``start_tamper_alerts`` has written, as one row per offer with its first failure and their number."""
+    return found.groupBy("candidate_id", "job_id", "offer_hash").agg(
+        F.min("first_event_id").alias("first_event_id"), F.sum("failing_rows").alias("failing_rows"))
 
 
 def start_weekly_trend(stream: DataFrame, sink_path: str, checkpoint: str,
@@ -212,7 +249,8 @@ def stream_offer_verification(spark: SparkSession, root: str) -> DataFrame:
     """Stream hiring_events through the seal check; return the logged results."""
     folder = _fresh_folder(spark, "offer_verification")
     stream = _table_stream(spark, root, "hiring_events", HIRING_EVENTS)
-    _run(start_offer_verification(stream, f"{folder}/log", f"{folder}/checkpoint"))
+    last = read_table(spark, root, "verification_log").agg(F.max("log_id")).first()[0] or 0
+    _run(start_offer_verification(stream, f"{folder}/log", f"{folder}/checkpoint", last_log_id=last))
     return spark.read.parquet(f"{folder}/log").select(
         "event_id", "candidate_id", "job_id", "expected_hash", "actual_hash", "result", "notes")
 
@@ -222,8 +260,7 @@ def stream_tamper_alerts(spark: SparkSession, root: str) -> DataFrame:
     folder = _fresh_folder(spark, "tamper_alerts")
     stream = _table_stream(spark, root, "hiring_events", HIRING_EVENTS)
     _run(start_tamper_alerts(stream, f"{folder}/alerts", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/alerts").select(
-        "candidate_id", "job_id", "offer_hash", "first_event_id", "failing_rows")
+    return offers_alerted(spark.read.parquet(f"{folder}/alerts"))
 
 
 def stream_weekly_trend(spark: SparkSession, root: str) -> DataFrame:

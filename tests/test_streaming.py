@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.operators import integrity, intake, kpis
 from hirelens.schemas import APPLICATION_INTAKE, CANDIDATE_INTAKE, HIRING_EVENTS
@@ -50,14 +51,17 @@ def test_restart_gives_batch_result(spark, scratch_dir, kind):
     elif kind == "weekly":
         assert rows(got) == rows(kpis.weekly_trend(ev))
     elif kind == "verification":
-        got = got.drop("verified_at")
+        assert got.where("log_id IS NULL OR verified_at IS NULL").count() == 0
+        got = got.select(*integrity.verify_offer_hashes(ev).columns)
         assert rows(got) == rows(integrity.verify_offer_hashes(ev))
     else:
         failing = integrity.verify_offer_hashes(ev).where("result = 'FAIL'")
         expected = failing.groupBy("candidate_id", "job_id", "expected_hash").agg(
             {"event_id": "min", "*": "count"}).collect()
-        assert got.count() == len(expected)
-        assert got.agg({"failing_rows": "sum"}).collect()[0][0] == failing.count()
+        alerts = got.where("alert")
+        assert alerts.count() == alerts.select("candidate_id", "job_id", "offer_hash").distinct().count() == len(expected)
+        assert rows(jobs.offers_alerted(got)) == rows(failing.groupBy("candidate_id", "job_id", "expected_hash").agg(
+            F.min("event_id"), F.count("*")))
 
 
 def test_ingest_restart_loads_each_row_once(spark, scratch_dir):
@@ -78,6 +82,8 @@ def test_ingest_restart_loads_each_row_once(spark, scratch_dir):
     content = [c for c in HIRING_EVENTS.fieldNames() if c not in ("event_id", "created_at")]
     assert rows(got.select(content)) == rows(batch.select(content))
     assert got.select("event_id").distinct().count() == got.count()
+    supplied = spark.read.parquet(f"{root}/application_intake.parquet").select("event_id")
+    assert got.join(supplied, "event_id", "left_anti").agg(F.min("event_id")).first()[0] > jobs.FREE_IDS
 
 
 def test_candidate_merge_restart_adds_each_id_once(spark, scratch_dir):
