@@ -6,8 +6,9 @@ a shingle, by a signature tree over each block (see ``signature_tree``):
 1. Blocks by two min-hashes. Almost all similar sets meet here; candidates are
    verified on the full sets, and links that already follow from others are skipped,
    so a block of near copies costs about one link a member.
-2. Blocks by prefix shingles. Similar sets are certain to share one of the few
-   smallest hashes of each, so what step 1 missed is found here. Only blocks that
+2. Blocks by prefix shingles. In any fixed order of all shingles, similar sets are certain to
+   share one of the first few of each, so what step 1 missed is found here. Rare shingles come
+   first, so a passage that many documents share seldom makes a block. Only blocks that
    still hold several components are looked at, and one of those with the same members.
 
 A block with very many sets is split among tasks.
@@ -33,6 +34,7 @@ BLOCK_ROWS = 2000
 HUBS = 16
 LARGE = 512  # Larger sets also get a parity map.
 SLOTS = 2**26
+COUNTERS = 2**18
 
 SUMMARY = ("doc_id bigint, n bigint, set_id bigint, keys array<bigint>, prefix array<bigint>, bitmap binary, "
            "parity binary")
@@ -62,7 +64,35 @@ def _scramble(h: np.ndarray) -> np.ndarray:
     return mix(h ^ np.uint64(0x5851F42D4C957F2D))
 
 
-def _summaries(width: int, percent: int):
+def _counter_of(h: np.ndarray) -> np.ndarray:
+    return (h >> np.uint64(20)).astype(np.int64) % COUNTERS
+
+
+def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many sets hold the shingles of each of a fixed number of counters."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for _, texts in _texts(batches):
+            total += np.bincount(_counter_of(shingle_sets(texts, width)[1]), minlength=COUNTERS)
+        yield from rows(total.reshape(256, -1), range(256))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield from rows(sums.values(), sums.keys())
+
+    def rows(counts, parts) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(
+            [c.tobytes() for c in counts], pa.binary())], names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(found)]) if found else np.zeros(COUNTERS, np.int64)
+
+
+def _summaries(width: int, percent: int, counts):
     """For each text: set size, an id of the set, two min-hashes, its prefix shingles and its bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _texts(batches):
@@ -78,7 +108,8 @@ def _summaries(width: int, percent: int):
             first[full] = h[start]
             size = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             within = np.arange(len(h)) - np.repeat((np.cumsum(n) - n), n)
-            prefix = h[within < np.repeat(size, n)]
+            rare_first = h[np.lexsort((h, counts.value[_counter_of(h)], doc))]
+            prefix = rare_first[within < np.repeat(size, n)]
             maps = signature_tree.bitmaps(doc, other, len(n))
             parity = signature_tree.parity_maps(doc, other, len(n))
             yield pa.RecordBatch.from_arrays([
@@ -222,7 +253,8 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     Other columns are ignored, and an empty table gives an empty result. Texts are read whole.
     """
     docs = docs.select("doc_id", "text")
-    summary = materialise(docs.mapInArrow(_summaries(width, percent), SUMMARY), "set-summaries")
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
+    summary = materialise(docs.mapInArrow(_summaries(width, percent, counts), SUMMARY), "set-summaries")
     sets = summary.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
 
