@@ -113,15 +113,19 @@ def word_statistics(docs: DataFrame) -> tuple[frozenset, np.ndarray]:
 def fit(labelled: DataFrame, max_documents: int = 4000, trees: int = 40, seed: int = 5) -> SecretFilter:
     """Train the forest on a bounded sample of ``labelled``: doc_id, path, text and ``secrets``, the findings confirmed in the text.
 
-    Every other candidate in these texts is a false positive. The forest sees at most ``max_documents``; words are
-    counted over all of them.
+    Every other candidate in these texts is a false positive. The forest sees at most ``max_documents``, rows without a
+    doc_id left out; words are counted over all of them. Without any candidate there is no forest, and nothing
+    counts as a secret.
     """
-    sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents).cache()
+    # Only ids are sorted; the texts drawn are then fetched by these few ids.
+    drawn = labelled.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents)
+    sample = labelled.join(F.broadcast(drawn), "doc_id", "left_semi").cache()
     words, transitions = word_statistics(labelled)
     found = find_candidates(sample, words, transitions).join(sample.select("doc_id", "secrets"), "doc_id")
     rows = found.select(array_to_vector("features").alias("features"),
                         F.coalesce(F.array_contains("secrets", F.col("value")), F.lit(False)).cast("double").alias("label"))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=10, seed=seed, featureSubsetStrategy="onethird").fit(rows)
+    forest = None if rows.isEmpty() else RandomForestClassifier(
+        numTrees=trees, maxDepth=10, seed=seed, featureSubsetStrategy="onethird").fit(rows)
     sample.unpersist()
     return SecretFilter(words, transitions, forest)
 
@@ -132,8 +136,11 @@ def find_secrets(docs: DataFrame, model: SecretFilter) -> DataFrame:
     Rejected candidates are returned too, with ``is_secret`` false. NULL and empty texts have none. Repeated
     rows give repeated findings; other columns are ignored, and a NULL path has no path words.
     """
-    scored = model.forest.transform(
-        find_candidates(docs, model.words, model.transitions).withColumn("features", array_to_vector("features")))
-    probability = F.element_at(vector_to_array("probability"), -1)
+    scored = find_candidates(docs, model.words, model.transitions).withColumn("features", array_to_vector("features"))
+    probability = F.lit(0.0)
+    if model.forest is not None:
+        scored = model.forest.transform(scored)
+        # Class 1 is missing if no finding was confirmed.
+        probability = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
     return scored.select("doc_id", "start", "value", probability.alias("probability"),
                          (probability >= 0.5).alias("is_secret"))

@@ -206,3 +206,22 @@ def test_jaccard_keeps_texts_of_a_shared_doc_id_apart(spark):
     rows = [(1, first), (1, second), (2, f"{first} end"), (3, f"{second} end"), (4, words(50))]
     got = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_secret_forest_on_held_out_findings(spark):
+    # Credentials and look-alikes made up for this test.
+    def row(i, secret):
+        value = "".join(random.choices("0123456789abcdef", k=32))
+        line = f'token = "{value}"' if secret else f"checksum md5 {value}"
+        return i, "s", [value] if secret else [], f"{words(20)}\n{line}\n{words(10)}"
+    schema = "doc_id long, path string, secrets array<string>, text string"
+    train = spark.createDataFrame([row(i, i % 2) for i in range(120)] + [(None, None, None, None), (200, None, None, "")], schema)
+    test = [row(i, i % 3 == 0) for i in range(60)]
+    held_out = spark.createDataFrame(test, schema)
+    got = secret_filter.find_secrets(held_out, secret_filter.fit(train, trees=10)).collect()
+    assert sum(r.is_secret == (r.value in test[r.doc_id][2]) for r in got) >= 0.95 * len(got) and len(got) >= 60
+
+    harmless = spark.createDataFrame([row(i, False) for i in range(40)], schema)
+    for labelled in (harmless, harmless.limit(0)):
+        found = secret_filter.find_secrets(held_out, secret_filter.fit(labelled, trees=3))
+        assert found.count() >= 60 and found.where("is_secret").count() == 0
