@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -17,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORDS_PER_FILE = 5000
+FILE_BYTES = 256 * 2**20  # Unpacked payload that a file holds on average.
+ROWS_BYTES = 64 * 2**20  # Payload that a reader holds at a time.
 DATE = "2024-01-01T00:00:00Z"
 FIELDS = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
           "payload_digest string, payload_bytes bigint, page_id bigint, payload string")
@@ -66,27 +68,47 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> Non
 
     The payload is the page in UTF-8; NULL is empty. Of equal payloads of ``min_revisit_bytes`` or more
     the smallest page_id is the response, and the others revisit it without storing the payload again.
+    Files are cut after as many captures as fill ``FILE_BYTES`` with pages of mean size.
     """
     pages = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("sha1"))
     size = F.octet_length(F.coalesce("html", F.lit("")))
     first = (pages.where(size >= min_revisit_bytes).groupBy("sha1")
              .agg(F.min("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1"))
+    mean = pages.agg(F.avg(size)).first()[0] or 1
     (pages.join(first, "sha1", "left").select("page_id", "url", "html", "first_page")
      .mapInPandas(_captures, "value binary").select(F.col("value").cast("string").alias("value"))
-     .write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("lineSep", "\r\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", int(max(1, FILE_BYTES // max(1, mean)))).text(folder))
+
+
+def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of a packed file, unpacked one at a time."""
+    with gzip.open(io.BytesIO(content)) as stream:
+        while version := stream.readline():
+            if not version.strip():
+                continue
+            headers = {}
+            while line := stream.readline().rstrip(b"\r\n"):
+                name, value = line.decode().split(": ", 1)
+                headers[name] = value
+            size = int(headers["Content-Length"])
+            block = stream.read(size)
+            if len(block) < size:
+                raise ValueError(f"file ends inside {headers['WARC-Record-ID']}")
+            yield headers, block
 
 
 def _parse(keep_payload: bool):
+    columns = [f.split()[0] for f in FIELDS.split(", ")]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64", "page_id": "Int64"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [f.split()[0] for f in FIELDS.split(", ")]
         for batch in batches:
             for content in batch["content"]:
-                content, rows, at = gzip.decompress(content), [], 0
-                while (end := content.find(b"\r\n\r\n", at)) >= 0:
-                    lines = content[at:end].decode().split("\r\n")[1:]
-                    h = dict(line.split(": ", 1) for line in lines)
-                    block = content[end + 4:end + 4 + int(h["Content-Length"])]
-                    at = end + 8 + len(block)
+                rows, held = [], 0
+                for h, block in _records(content):
                     kind, page, digest, n, payload = h["WARC-Type"], None, h.get("WARC-Payload-Digest"), None, None
                     if kind == "response":
                         body = block[block.index(b"\r\n\r\n") + 4:]
@@ -97,8 +119,11 @@ def _parse(keep_payload: bool):
                         page = int(block.split(b": ")[1])
                     rows.append((h["WARC-Record-ID"], kind, h.get("WARC-Concurrent-To"), h.get("WARC-Refers-To"),
                                  h.get("WARC-Target-URI"), digest and digest[5:], n, page, payload))
-                frame = pd.DataFrame(rows, columns=columns)
-                yield frame.astype({"payload_bytes": "Int64", "page_id": "Int64"})
+                    held += 1000 + len(payload or "")
+                    if held > ROWS_BYTES:
+                        yield frame(rows)
+                        rows, held = [], 0
+                yield frame(rows)
     return run
 
 
@@ -120,7 +145,9 @@ def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     original = captures.where("response.record_type = 'response'").select(
         F.col("capture_id").alias("original"), F.col("page_id").alias("original_page"),
         F.col("response.payload_bytes").alias("original_bytes"))
+    # A capture that revisits nothing looks itself up: missing keys would all meet in one task.
+    refers_to = F.col("response.refers_to")
     response = F.col("response").withField("payload_bytes", F.coalesce("response.payload_bytes", "original_bytes"))
-    return (captures.join(original, F.col("response.refers_to") == F.col("original"), "left")
+    return (captures.join(original, F.coalesce(refers_to, "capture_id") == F.col("original"), "left")
             .select("page_id", "capture_id", "request", response.alias("response"), "metadata",
-                    F.col("original_page").alias("refers_to")))
+                    F.when(refers_to.isNotNull(), F.col("original_page")).alias("refers_to")))
