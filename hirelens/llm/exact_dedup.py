@@ -5,7 +5,7 @@ largest document id seen, where that document's text lies, and how many rows
 share the digest. Rows of one digest are combined before they are shuffled, so a
 text repeated a million times costs its state partition one row per input task.
 A digest is only a hint: every row that hits an existing digest has its full text
-compared with the text of the row that stays.
+compared with the others of that digest.
 """
 
 from __future__ import annotations
@@ -98,13 +98,12 @@ def deduplicate(spark: SparkSession, path: str, digest: Callable[[Column], Colum
                        .otherwise(F.col("keep.doc_id")).alias("keep_id"),
                        F.coalesce("group_size", F.lit(1)).alias("group_size")))
 
-    hits = materialise(docs.select("doc_id", text.alias("text"), digest(F.col("text")).alias("digest"))
-                       .join(repeated, "digest"), "digest-hits")
-    stays = F.col("doc_id").eqNullSafe(F.col("keep.doc_id"))
-    keepers = (hits.where(stays).groupBy("digest").agg(F.min("text").alias("kept_text")))
+    hits = materialise(docs.select(text.alias("text"), digest(F.col("text")).alias("digest"))
+                       .join(repeated, "digest", "left_semi"), "digest-hits")
+    # Equal texts combine before the shuffle, so a text with millions of copies reaches its task once per input task.
     clashing = materialise(
-        hits.join(keepers, "digest").where(F.col("text") != F.col("kept_text")).select("digest").distinct(),
-        "digest-clashes")
+        hits.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
+        .where("least != greatest").select("digest"), "digest-clashes")
     if clashing.isEmpty():
         result = decided
     else:
