@@ -25,7 +25,9 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_
 ASSIGNED = re.compile(r"(?:password|passwd|pwd|token|secret|key)s?[\"']?\s*(?::=|=>|={1,3}|:)\s*"
                       r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:[^\s\"']\S*)?[^\s\"'.,;)}\]>]))", re.I)
 CONTEXT_CHARS = 80
-MAX_WORDS = 50_000  # The dictionary is held by every task.
+# Documents per document that holds a dictionary word. This bounds the dictionary, which every task holds, whatever the
+# corpus size: at most this many times the words of a mean document.
+RARITY = 10_000
 PATH_BUCKETS, WORD_BUCKETS = 8, 48
 CANDIDATES = "doc_id bigint, start bigint, value string, features array<double>"
 
@@ -93,15 +95,17 @@ def find_candidates(docs: DataFrame, words: frozenset, transitions: np.ndarray)
 
 
 def word_statistics(docs: DataFrame) -> tuple[frozenset, np.ndarray]:
-    """The most common words of all ``docs`` (text), and log-probabilities of the character transitions in all their words.
+    """The common words of all ``docs`` (text), and log-probabilities of the character transitions in all their words.
 
-    A word counts once a document, and from three documents on.
+    A word counts once a document, and from three documents on. It is common if one document in ``RARITY`` has it.
     """
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,12})"), F.lit(1))
     counts = (docs.select(F.explode(F.array_distinct(found)).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")).where("n > 2").cache())
-    words = frozenset(r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(MAX_WORDS).collect())
-    steps = F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))"))
+    words = frozenset(r["word"] for r in counts.where(F.col("n") >= docs.count() / RARITY).select("word").collect())
+    # One sign stands for all letters beyond a to z, so there are few pairs in any script.
+    plain = F.regexp_replace("word", "[^a-z]", "-")
+    steps = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring(plain, i, F.lit(2))))
     pairs = np.ones((28, 28))
     for row in counts.select(steps.alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         code = _code(row["pair"])
