@@ -3,7 +3,7 @@
 Texts are compared by their shingles of five words. A window as long as an item can
 only be similar to it if both share one of the item's anchor shingles, so one window
 is laid around every anchor found in a document. Windows and items get 63-bit SimHash
-fingerprints, indexed by 21 blocks of 3 bits: two fingerprints that differ in up to 20
+fingerprints, indexed by their anchor and 21 blocks of 3 bits: two fingerprints that differ in up to 20
 bits agree on at least one whole block. Candidates within that radius are verified by
 the exact similarity of their shingles, weighted by how often each occurs.
 """
@@ -44,9 +44,9 @@ def shingle_hashes(df: DataFrame, text: str, *keep: str) -> DataFrame:
 
 
 def _blocks() -> Column:
-    """Each block of the fingerprint with its number, as one key."""
+    """One key for the anchor ``h`` and each block of the fingerprint with its number."""
     return F.explode_outer(F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> "
-                            f"8 * b + (shiftrightunsigned(simhash, {BLOCK_BITS} * b) & 7L))"))
+                                  f"xxhash64(h, b, shiftrightunsigned(simhash, {BLOCK_BITS} * b) & 7L))"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # A similar window lacks at most n - ceil(0.8 n) of the item's shingles, so one more is sure to hit.
     n_anchors = (F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1).cast("int")
     by_hash = F.array_sort(F.transform("shingles", lambda h, i: F.struct(h.alias("h"), i.alias("offset"))))
-    anchors = (items.select("n", F.explode(F.slice(by_hash, F.lit(1), n_anchors)).alias("a"))
-               .select("n", "a.h", "a.offset").distinct())
+    anchored = items.select("*", F.explode(F.slice(by_hash, F.lit(1), n_anchors)).alias("a")).select("*", "a.h", "a.offset")
+    anchors = anchored.select("n", "h", "offset").distinct()
 
     placed = (shingle_hashes(docs, "text", "doc_id")
               .select("doc_id", F.size("shingles").alias("size"), "shingles")
@@ -75,21 +75,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .join(anchors, "h"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("offset"), F.col("size") - F.col("n")))
     places = materialise(
-        placed.select("doc_id", F.struct(start.alias("start"), "n").alias("place"))
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places")), "benchmark-windows")
+        placed.select("doc_id", start.alias("start"), "n", "h")
+        .groupBy("doc_id", "start", "n").agg(F.collect_set("h").alias("anchors"))
+        .select("doc_id", F.struct("start", "n", "anchors").alias("place")).groupBy("doc_id").agg(F.collect_set("place").alias("places")), "benchmark-windows")
 
     hit = docs.select("doc_id", "text").alias("d").join(
         places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))).select("d.doc_id", "text", "places")
     cut = F.transform("places", lambda p: F.struct(
-        p["n"].alias("n"), F.slice("shingles", p["start"] + 1, p["n"]).alias("shingles")))
+        p["n"].alias("n"), p["anchors"].alias("anchors"), F.slice("shingles", p["start"] + 1, p["n"]).alias("shingles")))
     windows = (shingle_hashes(hit, "text", "doc_id", "places")
                .select("doc_id", F.explode_outer(cut).alias("window")).select("doc_id", "window.*")
                .withColumn("window_id", F.xxhash64("n", "shingles")))
     windows = materialise(windows, "benchmark-window-shingles")
-    distinct = windows.groupBy("window_id").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    distinct = (windows.groupBy("window_id").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"),
+                                                 F.flatten(F.collect_set("anchors")).alias("anchors"))
+                .withColumn("simhash", F.expr(SIMHASH)).withColumn("h", F.explode_outer(F.array_distinct("anchors"))))
 
-    indexed = distinct.withColumn("simhash", F.expr(SIMHASH)).withColumn("block", _blocks()).alias("w")
-    candidates = (indexed.join(items.withColumn("block", _blocks()).alias("i"), ["n", "block"])
+    indexed = distinct.withColumn("block", _blocks()).alias("w")
+    candidates = (indexed.join(anchored.dropDuplicates(["item_id", "h"]).withColumn("block", _blocks()).alias("i"), ["n", "block"])
                   .where(F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash"))) <= RADIUS)
                   .dropDuplicates(["window_id", "item_id"]))
     common = F.expr(COMMON_WEIGHT)
