@@ -22,15 +22,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.storage import materialise
+
 MIN_IMPORTANCE = 0.2
-MIN_PAGES = 5
 # Weight of the text blocks where all pages present a branch alike; each further presentation lowers it by this factor.
 ATTENUATION = 0.9
 # A branch with more than this share of a page's remaining text is its content: inside an article, and elsewhere.
 MOST_OF_ARTICLE, MOST_OF_BODY = 0.5, 0.75
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^'\">/]|/(?!>))*+)?/>"
+    r"|<(script|style|noscript|template|textarea|select|button|svg|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>", re.I | re.S)
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTAINERS = {"body", "article", "main", "div", "section", "nav", "header", "footer", "aside", "form", "ul", "ol",
@@ -40,10 +42,11 @@ BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd"
 REMOVED = {"nav", "footer", "aside", "form", "dialog", "menu"}
 _TERM = (r"(?:nav|navbar|navigation|menu|site-?header|masthead|footer|sidebar|ads?|adverts?|advertisement|banner|cookies?"
          r"|consent|notice|alert|promo|sponsor|sponsored|comments?|discussion|replies|share|social|related|breadcrumbs?"
-         r"|newsletter|subscribe|popup|modal|widget|pagination|login|signup|search|contentinfo|complementary)")
+         r"|disqus|newsletter|subscribe|popup|modal|widget|pagination|login|signup|search|contentinfo|complementary)")
 # A whole class name, id or role. Names such as no-sidebar, has-comments or elementor-widget tell of layout, not of noise.
-NOISE = re.compile(rf"(?:(?:site|page|post|main|top|bottom|primary|secondary)[_-]+)*{_TERM}"
-                   rf"(?:[_-]+(?:{_TERM}|bar|box|area|list|links|buttons|posts|message|form|\d\w*))*", re.I)
+NOISE = re.compile(rf"(?:(?:site|page|post|main|top|bottom|left|right|primary|secondary|user|reader)[_-]+)*{_TERM}"
+                   rf"(?:[_-]+(?:{_TERM}|bar|box|area|list|links|buttons|posts|message|form|section|thread|slot|unit|block|container"
+                   rf"|wrapper|wrap|inner|left|right|top|bottom|info|warning|success|danger|error|\d\w*))*", re.I)
 
 
 class _Element:
@@ -162,8 +165,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]+://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     removed = (branch_importance(pages)
-               .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+               .where(F.col("importance") < MIN_IMPORTANCE)
                .groupBy("host").agg(F.collect_set("branch").alias("removed")))
+    # Written first, the list has a known size: a small one is sent to all tasks, and pages stay where they are.
+    removed = materialise(removed, "removed-branches")
 
     @F.pandas_udf("string")
     def main_text(sources: pd.Series, removed: pd.Series) -> pd.Series:
