@@ -9,6 +9,8 @@ their summed sizes reach the budget.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,11 @@ from hirelens.llm.storage import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
-KEY_BINS = 4096
+# Equal steps of the key's logarithm hold at most about a thousandth of a source each, whatever its quality weights.
+BINS_PER_DOUBLING = 256
+LAST_BIN = 2**20
+# Behind the document that a budget ends at, smaller ones fill what is left of it, up to this many times.
+REFILLS = 2
 
 
 def word_count(text: Column) -> Column:
@@ -60,14 +66,56 @@ def source_targets(source_sizes: DataFrame, max_epochs: int = MAX_EPOCHS) -> Dat
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _place() -> Column:
+    return F.struct("_key", "doc_id")
+
+
+def _key_bin() -> Column:
+    return F.least(F.floor(BINS_PER_DOUBLING * F.log2("_key")), F.lit(LAST_BIN)).cast("int")
+
+
+def _is_behind(after: Column, largest: Column) -> Column:
+    """Whether a document with words comes behind ``after`` (NULL: the start) and has up to ``largest`` words."""
+    return (F.col("size") > 0) & (F.col("size") <= largest) & F.coalesce(_place() > after, F.lit(True))
+
+
+def _next_cut(sized: DataFrame, left: DataFrame) -> DataFrame:
+    """How far the documents of each source reach in key order until its ``budget`` is used.
+
+    ``left`` has one row per source with words left to take: source, budget, after and largest. Only documents
+    behind ``after`` with up to ``largest`` words count. Added are ``edge_bin`` and ``until``: all in earlier bins and
+    up to ``until`` are taken. ``stop`` is the first that is not, with its size, NULL if all are, and ``taken`` the words taken.
+    """
+    rows = (sized.join(left.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .where(_is_behind(F.col("after"), F.col("largest"))).withColumn("bin", _key_bin()))
+    bins = (rows.groupBy("source", *left.columns[1:], "bin").agg(F.sum("size").alias("bin_size"))
+            .withColumn("reached", F.sum("bin_size").over(Window.partitionBy("source").orderBy("bin"))))
+    past = F.col("reached") > F.col("budget")
+    edges = bins.groupBy("source", *left.columns[1:]).agg(
+        F.coalesce(F.min(F.when(past, F.col("bin"))), F.lit(LAST_BIN + 1)).alias("edge_bin"),
+        F.coalesce(F.max(F.when(~past, F.col("reached"))), F.lit(0)).alias("before"))
+    ranked = Window.partitionBy("source").orderBy("_key", "doc_id")
+    in_edge = (rows.select("source", "size", "_key", "doc_id", "bin")
+               .join(edges.select(F.col("source").alias("_source"), "edge_bin", "before", "budget"),
+                     F.col("source").eqNullSafe(F.col("_source")) & (F.col("bin") == F.col("edge_bin")))
+               .withColumn("reached", F.col("before") + F.sum("size").over(ranked))
+               .withColumn("tied", F.sum("size").over(Window.partitionBy("source", "_key", "doc_id"))))
+    inside = F.col("reached") <= F.col("budget")
+    ends = in_edge.groupBy(F.col("source").alias("_source")).agg(
+        F.max(F.when(inside, _place())).alias("until"), F.min(F.when(~inside, F.struct("_key", "doc_id", "tied"))).alias("stop"),
+        F.max(F.when(inside, F.col("reached"))).alias("reached"))
+    return (edges.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select(*left.columns, "edge_bin", "until", "stop", F.coalesce("reached", "before").alias("taken")))
+
+
 def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 17,
                 max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` to every row of ``docs``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; its other columns pass through,
     and one named like an added column is replaced. ``copies`` is how often the mix
-    uses the row, from 0 to ``max_epochs``, and ``taken`` the words that makes. The row at
-    the edge of a budget is taken if that brings the sum nearer to it.
+    uses the row, from 0 to ``max_epochs``, and ``taken`` the words that makes. Behind a
+    row that does not fit the rest of a budget, smaller ones fill it.
 
     A NULL or empty text has size 0 and only joins whole epochs. A NULL source is a
     source. A NULL weight counts as 1; a weight of 0 or less ranks last. Keys depend
@@ -75,7 +123,8 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 17,
     together. An empty table gives an empty result.
 
     A hot source is never sorted: sizes are summed per bin of the key, and only the
-    bin that the budget ends in is looked at row by row. Texts are not shuffled.
+    bin that the budget ends in is looked at row by row. Texts are not shuffled unless there are so many
+    sources that their plan is too large to send to all tasks.
     """
     weight = letter_share(F.col("text")) if weight is None else weight
     weight = F.coalesce(weight.cast("double"), F.lit(1.0))
@@ -86,36 +135,32 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = 17,
     keyed = docs.select(*kept, word_count(F.col("text")).alias("size"), key.alias("_key"))
     sized = materialise(keyed.select("source", "size", "_key", "doc_id"), "mixture-keys")
 
-    bin_of = F.floor(KEY_BINS * (1 - F.exp(-F.col("_key")))).cast("int")
-    bins = sized.groupBy("source", bin_of.alias("bin")).agg(F.sum("size").alias("bin_size"))
-    sources = source_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), max_epochs)
+    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = (sources.withColumn("epochs", epochs.cast("int"))
-               .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")))
-
-    same_source = F.col("b.source").eqNullSafe(F.col("s.source"))
-    up_to = Window.partitionBy("b.source").orderBy("bin")
-    edge = (bins.alias("b").join(sources.alias("s"), same_source)
-            .withColumn("reached", F.sum("bin_size").over(up_to))
-            .where((F.col("reached") > F.col("budget")) & (F.col("reached") - F.col("bin_size") <= F.col("budget")))
-            .select(F.col("b.source").alias("source"), "bin", "budget",
-                    (F.col("reached") - F.col("bin_size")).alias("before")))
-    ranked = Window.partitionBy("d.source").orderBy("_key", "doc_id")
-    in_edge = (sized.withColumn("bin", bin_of).alias("d")
-               .join(edge.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source"))
-                     & (F.col("d.bin") == F.col("e.bin")))
-               .withColumn("reached", F.col("before") + F.sum("size").over(ranked))
-               .withColumn("tied", F.sum("size").over(Window.partitionBy("d.source", "_key", "doc_id"))))
-    inside = 2 * F.col("reached") - F.col("tied") <= 2 * F.col("budget")
-    cuts = in_edge.groupBy(F.col("d.source").alias("source")).agg(
-        F.max(F.when(inside, F.struct("_key", "doc_id"))).alias("last"),
-        F.min(F.col("d.bin")).alias("edge_bin"))
-
-    plan = (sources.alias("s").join(cuts.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")), "left")
-            .select(F.col("s.source").alias("_source"), "source_size", "target", "epochs", "last", "edge_bin"))
-    drawn = (F.coalesce(bin_of < F.col("edge_bin"), F.lit(False))
-             | F.coalesce(F.struct("_key", "doc_id") <= F.col("last"), F.lit(False)))
-    copies = F.col("epochs") + drawn.cast("int")
+    sources = materialise(sources.withColumn("epochs", epochs.cast("int")), "mixture-sources")
+    place_type = sized.select(_place()).schema[0].dataType
+    left = sources.select("source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("budget"),
+                          F.lit(None).cast(place_type).alias("after"), F.lit(2**62).alias("largest"))
+    cuts = []
+    for _ in range(1 + REFILLS):
+        cuts.append(materialise(_next_cut(sized, left.where("budget > 0")), "mixture-cuts"))
+        rest = F.col("budget") - F.col("taken")
+        left = cuts[-1].where("stop IS NOT NULL").select(
+            "source", rest.alias("budget"), F.struct("stop._key", "stop.doc_id").alias("after"), F.floor(rest).alias("largest"))
+
+    # The first document that did not fit is taken after all if that brings the sum nearer to the budget.
+    first, rest = F.min("stop"), F.min(F.col("budget") - F.col("taken"))
+    by_source = (reduce(DataFrame.unionByName, cuts).groupBy(F.col("source").alias("_source"))
+                 .agg(F.collect_list(F.struct("after", "until", "edge_bin", "largest")).alias("cuts"),
+                      F.when(first["tied"] < 2 * rest, first).alias("extra")))
+    plan = (sources.join(by_source, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select(F.col("source").alias("_source"), "source_size", "target", "epochs", "cuts", "extra"))
+    # Written first, the plan has a known size: a small one is sent to all tasks, and texts stay where they are.
+    plan = materialise(plan, "mixture-plan")
+    drawn = F.exists("cuts", lambda c: _is_behind(c["after"], c["largest"]) & (
+        (_key_bin() < c["edge_bin"]) | F.coalesce(_place() <= c["until"], F.lit(False))))
+    extra = (F.col("size") > 0) & (_place() == F.struct("extra._key", "extra.doc_id"))
+    copies = F.col("epochs") + (F.coalesce(drawn, F.lit(False)) | F.coalesce(extra, F.lit(False))).cast("int")
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .select(*kept, "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))

@@ -96,6 +96,20 @@ def test_mixture_meets_its_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, mixture.mix_sources(docs.repartition(5)).collect()))
 
 
+def test_mixture_fills_up_behind_a_document_that_does_not_fit(spark):
+    sizes = [4000, 3900, 3000] + [random.randint(1, 60) for _ in range(1500)]
+    rows = [(i, source, " ".join(["w"] * n)) for source in "ab" for i, n in enumerate(sizes)]
+    rows += [(i, "b", "") for i in range(300, 340)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in range(4):
+        # Quality weights far below 1 must not change how near the targets are.
+        got = mixture.mix_sources(docs, F.lit(0.01), seed=seed).collect()
+        for source in "ab":
+            mine = [r for r in got if r.source == source]
+            assert abs(sum(r.taken for r in mine) - mine[0].target) <= 60
+        assert max(r.copies for r in got) <= 3
+
+
 def test_preferences_share_the_longest_prefix(spark):
     schema = "pair_id long, turn long, role string, text string, prompt string"
     chosen = [(1, 0, "user", "hi", ""), (1, 1, "assistant", "good", ""), (2, 0, "user", None, ""), (2, 0, "user", None, ""), (3, 0, None, "x", "")]
@@ -130,6 +144,26 @@ def test_main_text_keeps_articles_in_layout_classes():
     assert kept("<article><div class='elementor-widget no-ads'><p>a</div><div class=comments><article>b</article></div>") == ["a"]
 
 
+def test_main_text_beside_self_closed_and_custom_elements():
+    def kept(page):
+        return [text for *_, noise, text in main_text.page_blocks(page) if not noise]
+
+    assert kept("<article><p>a <svg/>b<svg viewBox='0 0 1 1' />c<p>d</article>") == ["a bc", "d"]
+    assert kept("<p>a<svg class=x><path d='M0'/>no</svg>b") == ["ab"]
+    assert kept("<title-bar><p>a</title-bar><button-group>b</button-group><button>no</button>") == ["ab"]
+    for name in ("comment-section", "user-comments", "disqus_thread", "ad-slot", "ad-container", "sidebar-left", "alert-warning"):
+        assert kept(f"<p>a<div class='box {name}'><p>no</div><p>b") == ["a", "b"]
+
+
+def test_main_text_of_small_sites(spark):
+    page = "<body><div class=top>same on all</div><div class=text><p>text of page {}</div>"
+    rows = [(i, f"http://a/{i}", page.format(i)) for i in range(3)] + [(3, "http://b/", page.format(3))]
+    rows = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, branch string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert got == {0: "text of page 0", 1: "text of page 1", 2: "text of page 2", 3: "same on all\ntext of page 3"}
+    assert main_text.extract_main_text(rows.limit(0)).collect() == []
+
+
 def test_main_text_of_copied_pages(spark):
     page = "<article><h1>{0}</h1><div class=text><p>{1}</p></div><div class=more>Read more</div></article>"
     many = [page.format("copy", "the same long text")] * 60 + [page.format(i, f"long text {i} of its own") for i in range(8)]
@@ -178,6 +212,19 @@ def test_warc_round_trip(spark, scratch_dir):
         assert got[i].request.record_id and got[i].metadata.record_id
 
 
+def test_warc_files_are_cut_by_size_and_read_piece_by_piece(spark, scratch_dir, monkeypatch):
+    pages = [(i, f"http://x/{i}", f"{i} " * 500) for i in range(40)] + [(None, None, "0 " * 500), (40, "http://x/", "0 " * 500)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    monkeypatch.setattr(warc, "FILE_BYTES", 10_000)
+    monkeypatch.setattr(warc, "ROWS_BYTES", 3_000)
+    warc.write_warc(docs, f"{scratch_dir}/w")
+    assert spark.read.format("binaryFile").load(f"{scratch_dir}/w").count() >= 5
+    got = {r.page_id: r for r in warc.read_captures(spark, f"{scratch_dir}/w").collect()}
+    assert len(got) == 42 and got[40].refers_to == 0 and got[39].response.payload == "39 " * 500
+    warc.write_warc(docs.limit(0), f"{scratch_dir}/none")
+    assert warc.read_captures(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults built on two invented stems, some with an ending never seen in training.
     def row(i, toxic, endings):
