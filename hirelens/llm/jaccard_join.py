@@ -3,12 +3,13 @@
 Equal sets are folded into one first. Sets are then compared inside blocks that share
 a shingle, by a signature tree over each block (see ``signature_tree``):
 
-1. Blocks by two min-hashes. Almost all similar sets meet here; candidates are
+1. Blocks by one min-hash. Most similar sets meet here; candidates are
    verified on the full sets, and links that already follow from others are skipped,
    so a block of near copies costs about one link a member.
 2. Blocks by prefix shingles. In any fixed order of all shingles, similar sets are certain to
    share one of the first few of each, so what step 1 missed is found here. Rare shingles come
-   first, so a passage that many documents share seldom makes a block. Only blocks that
+   first, so a passage that many documents share seldom makes a block. The smaller set of a pair
+   needs only about half as many as the larger one. Only blocks that
    still hold several components are looked at, and one of those with the same members.
 
 A block with very many sets is split among tasks.
@@ -36,7 +37,7 @@ LARGE = 512  # Larger sets also get a parity map.
 SLOTS = 2**26
 COUNTERS = 2**18
 
-SUMMARY = ("doc_id bigint, n bigint, set_id bigint, keys array<bigint>, prefix array<bigint>, bitmap binary, "
+SUMMARY = ("doc_id bigint, n bigint, set_id bigint, key bigint, prefix array<bigint>, bitmap binary, "
            "parity binary")
 
 
@@ -93,7 +94,7 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _summaries(width: int, percent: int, counts):
-    """For each text: set size, an id of the set, two min-hashes, its prefix shingles and its bitmaps."""
+    """For each text: set size, an id of the set, its smallest hash, its prefix shingles and its bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _texts(batches):
             doc, h = shingle_sets(texts, width)
@@ -101,9 +102,7 @@ def _summaries(width: int, percent: int, counts):
             full = np.flatnonzero(n)
             start = (np.cumsum(n) - n)[full]
             other = _scramble(h)
-            set_id, second = _set_ids(n, other), np.zeros(len(n), np.uint64)
-            if len(full):
-                second[full] = np.minimum.reduceat(other, start)
+            set_id = _set_ids(n, other)
             first = np.zeros(len(n), np.uint64)
             first[full] = h[start]
             size = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
@@ -114,10 +113,10 @@ def _summaries(width: int, percent: int, counts):
             parity = signature_tree.parity_maps(doc, other, len(n))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(n), pa.array(set_id.view(np.int64)),
-                _lists(np.stack([first, second], 1).ravel(), np.full(len(n), 2)), _lists(prefix, size),
+                pa.array(first.view(np.int64)), _lists(prefix, size),
                 pa.array([m.tobytes() for m in maps], pa.binary()),
                 pa.array([m.tobytes() if k > LARGE else b"" for m, k in zip(parity, n)], pa.binary())],
-                names=["doc_id", "n", "set_id", "keys", "prefix", "bitmap", "parity"])
+                names=["doc_id", "n", "set_id", "key", "prefix", "bitmap", "parity"])
     return run
 
 
@@ -138,20 +137,24 @@ def _slot() -> Column:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``set_id`` and ``tokens`` of the documents with these ids, and of some more, without a shuffle of texts."""
+    """``set_id`` and ``tokens`` of the documents with these ids, and of some more, without a shuffle of texts.
+
+    A set that several documents have can come up once in each task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             slot = batch.column("slot").to_numpy()
             for _, texts in _texts([batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0))]):
                 doc, h = shingle_sets(texts, width)
                 n = np.bincount(doc, minlength=len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(n, _scramble(h)).view(np.int64)), _lists(h, n)], names=["set_id", "tokens"])
+                ids = _set_ids(n, _scramble(h)).view(np.int64)
+                new = [i not in seen and not seen.add(i) for i in ids.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), _lists(h, n)], names=["set_id", "tokens"]).filter(pa.array(new, pa.bool_()))
 
-    return docs.select(_slot().alias("slot"), "text").mapInArrow(
-        run, "set_id bigint, tokens array<bigint>").dropDuplicates(["set_id"])
+    return docs.select(_slot().alias("slot"), "text").mapInArrow(run, "set_id bigint, tokens array<bigint>")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -256,18 +259,20 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
     summary = materialise(docs.mapInArrow(_summaries(width, percent, counts), SUMMARY), "set-summaries")
     sets = summary.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"))
 
-    keyed = sets.select("set_id", "doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    member = materialise(keyed.join(shared, "key"), "min-hash-blocks")
-    tokens = _full_sets(docs, member, width)
-    parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    shared = sets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    member = materialise(sets.join(shared, "key"), "min-hash-blocks")
+    # There is at most one such block for every BLOCK_ROWS sets. Written first, the list has a known size.
+    large = materialise(member.where(F.col("members") > BLOCK_ROWS).select("key", "members").distinct(), "large-blocks")
+    parts = F.ceil(F.coalesce("members", F.lit(1)) / BLOCK_ROWS).cast("int")
     hub = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / HUBS)) == 0
     own_part = F.pmod(F.xxhash64("set_id", F.lit(1)), parts).cast("int")
-    placed = member.select("set_id", "key", F.explode(
-        F.when(hub, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))).alias("part"))
-    edges = _in_blocks(placed.join(tokens, "set_id")).mapInArrow(_verified_links(percent), "a bigint, b bigint")
+    # The shingles of a set are in order, so the first is its min-hash.
+    placed = (_full_sets(docs, member, width).withColumn("key", F.element_at("tokens", 1)).join(large, "key", "left")
+              .select("set_id", "key", "tokens", F.explode(
+                  F.when(hub, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))).alias("part")))
+    edges = _in_blocks(placed).mapInArrow(_verified_links(percent), "a bigint, b bigint")
     edges = materialise(edges, "set-links")
     components = materialise(connected_components(edges), "set-components")
 
@@ -276,11 +281,15 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
                .select("set_id", "n", "prefix", "bitmap", "parity",
                        F.coalesce("component", "set_id").alias("component")))
     grouped = materialise(grouped, "set-prefixes")
-    spread = grouped.select("component", F.xxhash64("set_id").alias("mark"), F.explode("prefix").alias("key"))
+    # The smaller of two similar sets has a shared shingle this early.
+    early = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    spread = (grouped.select("component", "n", F.xxhash64("set_id").alias("mark"), F.posexplode("prefix").alias("pos", "key"))
+              .select("component", "mark", "key", (F.col("pos") < early).alias("early")))
     # Documents that share a passage meet in a block for each of its shingles; one of these is enough.
     mixed = (spread.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                       F.count("*").alias("members"), F.bit_xor("mark").alias("mark"))
-             .where("lo <> hi").groupBy("members", "mark", "lo", "hi").agg(F.min("key").alias("key"))
+                                       F.count("*").alias("members"), F.bit_xor("mark").alias("mark"),
+                                       F.bool_or("early").alias("early"))
+             .where("early AND lo <> hi").groupBy("members", "mark", "lo", "hi").agg(F.min("key").alias("key"))
              .select("key", "members"))
     mixed = materialise(mixed, "mixed-blocks")
     # Blocks that are too large are cut into parts, and each pair of parts is a block of its own.
@@ -295,7 +304,7 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
                            "possible-links")
     ends = possible.select(F.col("a").alias("set_id")).unionByName(possible.select(F.col("b").alias("set_id"))).distinct()
     tokens = _full_sets(docs, ends.join(sets, "set_id"), width)
-    tokens = materialise(tokens.join(ends, "set_id", "left_semi"), "possible-tokens")
+    tokens = materialise(tokens.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"]), "possible-tokens")
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
     union = F.size("x.tokens") + F.size("y.tokens") - common
     late = (possible.join(tokens.alias("x"), F.col("a") == F.col("x.set_id"))
