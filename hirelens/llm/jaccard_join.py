@@ -33,7 +33,9 @@ SHINGLE = 3
 PERCENT = 90
 BLOCK_ROWS = 2000
 HUBS = 16
-LARGE = 512  # Larger sets also get a parity map.
+LARGE = 512  # Larger sets also get a parity map, folded to FOLDED words for those of up to HUGE shingles.
+HUGE = 2048
+FOLDED = 16
 SLOTS = 2**26
 COUNTERS = 2**18
 
@@ -93,6 +95,11 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(found)]) if found else np.zeros(COUNTERS, np.int64)
 
 
+def _folded(parity: np.ndarray) -> np.ndarray:
+    """The parity map with fewer places that the same tokens give."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, FOLDED), axis=0)
+
+
 def _summaries(width: int, percent: int, counts):
     """For each text: set size, an id of the set, its smallest hash, its prefix shingles and its bitmaps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,23 +122,28 @@ def _summaries(width: int, percent: int, counts):
                 batch.column("doc_id"), pa.array(n), pa.array(set_id.view(np.int64)),
                 pa.array(first.view(np.int64)), _lists(prefix, size),
                 pa.array([m.tobytes() for m in maps], pa.binary()),
-                pa.array([m.tobytes() if k > LARGE else b"" for m, k in zip(parity, n)], pa.binary())],
+                pa.array([b"" if k <= LARGE else (m if k > HUGE else _folded(m)).tobytes() for m, k in zip(parity, n)],
+                         pa.binary())],
                 names=["doc_id", "n", "set_id", "key", "prefix", "bitmap", "parity"])
     return run
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bit for each slot of a fixed number, set for the slots of ``ids`` (doc_id)."""
+def _marked(rows: DataFrame, slot: Column) -> np.ndarray:
+    """A bit for each slot of a fixed number, set for the slots of ``rows``."""
     # The bitmap functions number bits from 1, in buckets of 32,768.
-    slots = ids.select((_slot() + 1).alias("slot")).withColumn("bucket", F.bitmap_bucket_number("slot"))
-    rows = slots.repartition("bucket").groupBy("bucket").agg(
+    slots = rows.select((slot + 1).alias("slot")).withColumn("bucket", F.bitmap_bucket_number("slot"))
+    buckets = slots.repartition("bucket").groupBy("bucket").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     marked = np.zeros(SLOTS // 8, np.uint8)
-    for row in rows:
+    for row in buckets:
         marked[4096 * (row.bucket - 1):4096 * row.bucket] = np.frombuffer(row.bits, np.uint8)
     return marked
 
 
+def _is_marked(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (marked[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
 def _slot() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
 
@@ -141,13 +153,13 @@ def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
     A set that several documents have can come up once in each task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(_marked(ids, _slot()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             slot = batch.column("slot").to_numpy()
-            for _, texts in _texts([batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0))]):
+            for _, texts in _texts([batch.filter(pa.array(_is_marked(shared.value, slot)))]):
                 doc, h = shingle_sets(texts, width)
                 n = np.bincount(doc, minlength=len(texts))
                 ids = _set_ids(n, _scramble(h)).view(np.int64)
@@ -157,6 +169,21 @@ def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return docs.select(_slot().alias("slot"), "text").mapInArrow(run, "set_id bigint, tokens array<bigint>")
 
 
+def _rows_of_blocks(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``key``, ``set_id`` and ``members`` for each prefix shingle of ``sets`` that is the key of one of ``blocks``."""
+    shared = sets.sparkSession.sparkContext.broadcast(_marked(blocks, F.col("key").bitwiseAND(SLOTS - 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            keys = prefix.flatten().to_numpy()
+            ids = np.repeat(batch.column("set_id").to_numpy(), np.diff(prefix.offsets.to_numpy()))
+            found = _is_marked(shared.value, keys & (SLOTS - 1))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(ids[found])], names=["key", "set_id"])
+
+    return sets.select("set_id", "prefix").mapInArrow(run, "key bigint, set_id bigint").join(blocks, "key")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole (key, part) blocks, whose rows arrive together, and where each block starts and ends."""
     held: list[pa.RecordBatch] = []
@@ -209,6 +236,12 @@ def _verified_links(percent: int):
 
 def _possible_links(percent: int):
     """Pairs inside blocks that the bitmaps allow and that lie in different components."""
+    def whole(parity: bytes) -> np.ndarray:
+        return np.frombuffer(parity, np.uint64)
+
+    def folded(parity: bytes) -> np.ndarray:
+        return _folded(whole(parity))
+
     def allowed(edges: np.ndarray, n: np.ndarray, maps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         lengths = np.diff(edges)
         small = np.flatnonzero(np.repeat(lengths <= signature_tree.LEAF, lengths))
@@ -228,14 +261,14 @@ def _possible_links(percent: int):
             for i, j in allowed(edges, n, maps):
                 apart = group[i] != group[j]
                 i, j = i[apart], j[apart]
-                both = np.flatnonzero((n[i] > LARGE) & (n[j] > LARGE))
-                if len(both):
-                    x, y = (np.frombuffer(b"".join(parity[r] for r in side[both]), np.uint64).reshape(len(both), -1)
-                            for side in (i, j))
-                    differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-                    sizes = n[i[both]], n[j[both]]
-                    far = differ > sum(sizes) - 2 * signature_tree.needed_overlap(*sizes, percent)
-                    i, j = np.delete(i, both[far]), np.delete(j, both[far])
+                for least, maps_of in ((LARGE, folded), (HUGE, whole)):
+                    both = np.flatnonzero((n[i] > least) & (n[j] > least))
+                    if len(both):
+                        x, y = (np.stack([maps_of(parity[r]) for r in side[both]]) for side in (i, j))
+                        differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                        sizes = n[i[both]], n[j[both]]
+                        far = differ > sum(sizes) - 2 * signature_tree.needed_overlap(*sizes, percent)
+                        i, j = np.delete(i, both[far]), np.delete(j, both[far])
                 if len(i):
                     yield _pairs(np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]))
     return run
@@ -283,11 +316,11 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     grouped = materialise(grouped, "set-prefixes")
     # The smaller of two similar sets has a shared shingle this early.
     early = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
-    spread = (grouped.select("component", "n", F.xxhash64("set_id").alias("mark"), F.posexplode("prefix").alias("pos", "key"))
-              .select("component", "mark", "key", (F.col("pos") < early).alias("early")))
+    spread = (grouped.select("component", "n", "set_id", F.posexplode("prefix").alias("pos", "key"))
+              .select("component", "set_id", "key", (F.col("pos") < early).alias("early")))
     # Documents that share a passage meet in a block for each of its shingles; one of these is enough.
     mixed = (spread.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                       F.count("*").alias("members"), F.bit_xor("mark").alias("mark"),
+                                       F.count("*").alias("members"), F.bit_xor("set_id").alias("mark"),
                                        F.bool_or("early").alias("early"))
              .where("early AND lo <> hi").groupBy("members", "mark", "lo", "hi").agg(F.min("key").alias("key"))
              .select("key", "members"))
@@ -297,7 +330,7 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     mine = F.pmod(F.xxhash64("set_id"), parts).cast("int")
     pair_of = F.transform(F.sequence(F.lit(0), parts - 1),
                           lambda o: F.least(o, mine) * parts + F.greatest(o, mine))
-    rows = (grouped.select("set_id", F.explode("prefix").alias("key")).join(mixed, "key")
+    rows = (_rows_of_blocks(grouped, mixed)
             .select("key", "set_id", F.explode(pair_of).alias("part"))
             .join(grouped.select("set_id", "n", "component", "bitmap", "parity"), "set_id"))
     possible = materialise(_in_blocks(rows).mapInArrow(_possible_links(percent), "a bigint, b bigint").distinct(),
