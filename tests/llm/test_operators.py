@@ -28,6 +28,25 @@ def test_exact_dedup_checks_full_texts(spark, scratch_dir):
         assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
 
 
+def linked_by_brute_force(texts):
+    """Shingle count and smallest linked text of each text, from comparing all pairs."""
+    sets = []
+    for text in texts:
+        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append({tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set()))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 90 * len(a | b)]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def linked_by_blocks(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.jaccard_components(docs).collect()}
+
+
 def test_jaccard_components_match_brute_force(spark):
     texts = [None, "", " \t", "one", "ONE", "one two", "one two three"]
     for _ in range(12):
@@ -44,19 +63,22 @@ def test_jaccard_components_match_brute_force(spark):
             for at in random.sample(range(900), edits):
                 copy[at] = random.choice(VOCABULARY)
             texts.append(" ".join(copy))
-    sets = []
-    for text in texts:
-        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set()))
-    root = list(range(len(sets)))
-    for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-    got = jaccard_join.jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == {
-        i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert linked_by_blocks(spark, texts) == linked_by_brute_force(texts)
+
+
+def test_jaccard_in_cut_up_blocks_and_on_both_sides_of_the_map_limit(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 4)
+    texts = []
+    for length in (60, 2030, 2050, 2070):
+        base = words(length).split()
+        for k in range(12):
+            copy = list(base)
+            for at in random.sample(range(length), length * k // 400):
+                copy[at] = random.choice(VOCABULARY)
+            texts.append(" ".join(copy[:length - k]))
+    got = linked_by_blocks(spark, texts)
+    assert got == linked_by_brute_force(texts)
+    assert {n > jaccard_join.HUGE for n, _ in got.values()} == {False, True}
 
 
 def test_benchmark_items_are_found(spark):
