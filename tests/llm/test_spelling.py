@@ -50,10 +50,10 @@ def test_variants_match_all_pairs(spark, share):
 
 
 def test_word_counts(spark):
-    texts = ["Straßen strassen, STRASSEN strassén", "Élaborer élaborer", "short", None, "", "x" * 9, "strassen1strassen"]
+    texts = ["Straßen strassen, STRASSEN strass\u00e9n strasse\u0301n", "Élaborer élaborer", "short", None, "", "x" * 9, "strassen1strassen"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.word: r.n for r in spelling.word_counts(docs).collect()} == {
-        "straßen": 1, "strassen": 4, "strassén": 1, "Élaborer": 1, "élaborer": 1, "x" * 9: 1}
+        "straßen": 1, "strassen": 4, "strass\u00e9n": 1, "strasse": 1, "Élaborer": 1, "élaborer": 1, "x" * 9: 1}
 
 
 def test_empty_table(spark):
