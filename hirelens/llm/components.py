@@ -11,8 +11,9 @@ from hirelens.llm.storage import materialise
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the edges (``a``, ``b``), both bigint.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to the smallest node it knows. Neighbours are
+    Alternates two steps until every node has a single edge, to the smallest node of its
+    component: every node hands its larger neighbours, then its smaller ones, to the smallest node
+    it knows. Edges that are like that from the start need no step. Neighbours are
     reduced to their minimum before the shuffle, so a node with very many edges
     is never gathered in one task.
     """
@@ -26,13 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     current = materialise(edges.where("a <> b").select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"))
                           .distinct(), "edges")
-    seen = None
     while True:
-        mark = current.agg(F.count("*"), F.sum(F.xxhash64("x", "y") % 2**31)).first()
-        if mark == seen:
+        ends = current.select(F.col("x").alias("u"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            current.select(F.col("y").alias("u"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        between = ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 AND up + down > 1")
+        if not between.count():
             return current.select(F.col("x").alias("node"), F.col("y").alias("component")).unionByName(
                 current.select(F.col("y").alias("node"), F.col("y").alias("component"))).distinct()
-        seen = mark
         both = current.select(F.col("x").alias("u"), F.col("y").alias("v")).unionByName(
             current.select(F.col("y").alias("u"), F.col("x").alias("v")))
         large = relink(both, larger=True)

@@ -10,7 +10,9 @@ a shingle, by a signature tree over each block (see ``signature_tree``):
    share one of the first few of each, so what step 1 missed is found here. Rare shingles come
    first, so a passage that many documents share seldom makes a block. The smaller set of a pair
    needs only about half as many as the larger one. Only blocks that
-   still hold several components are looked at, and one of those with the same members.
+   still hold several components are looked at, and one of those with the same members. In larger
+   blocks, each set is first compared with its closest one alone, which joins most components;
+   only then are all pairs compared that are still apart.
 
 A block with very many sets is split among tasks.
 """
@@ -33,7 +35,7 @@ SHINGLE = 3
 PERCENT = 90
 BLOCK_ROWS = 2000
 HUBS = 16
-LARGE = 512  # Larger sets also get a parity map, folded to FOLDED words for those of up to HUGE shingles.
+LARGE = 128  # Larger sets also get a parity map, folded to FOLDED words for those of up to HUGE shingles.
 HUGE = 2048
 FOLDED = 16
 SLOTS = 2**26
@@ -207,7 +209,7 @@ def _pairs(a: list, b: list) -> pa.RecordBatch:
 
 
 def _verified_links(percent: int):
-    """Links inside blocks whose rows carry full sets; a link between sets already joined is left out."""
+    """From blocks whose rows carry full sets, each set with the smallest one it is joined to by links in its block."""
     def links_of(block: pa.Table) -> Iterator[tuple[int, int]]:
         tokens = block.column("tokens").combine_chunks()
         offsets, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
@@ -222,9 +224,12 @@ def _verified_links(percent: int):
                 j = j[apart]
                 common = len(np.intersect1d(sets[i[0]], sets[j[0]], assume_unique=True))
                 if 100 * common >= percent * (sizes[i[0]] + sizes[j[0]] - common):
-                    yield ids[i[0]], ids[j[0]]
                     group[group == group[j[0]]] = group[i[0]]
                 i, j = i[1:], j[1:]
+        least = ids.copy()
+        np.minimum.at(least, group, ids)
+        joined = np.flatnonzero(least[group] != ids)
+        yield from zip(least[group[joined]], ids[joined])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _blocks(batches):
@@ -234,14 +239,11 @@ def _verified_links(percent: int):
     return run
 
 
-def _possible_links(percent: int):
-    """Pairs inside blocks that the bitmaps allow and that lie in different components."""
-    def whole(parity: bytes) -> np.ndarray:
-        return np.frombuffer(parity, np.uint64)
-
-    def folded(parity: bytes) -> np.ndarray:
-        return _folded(whole(parity))
+def _possible_links(percent: int, closest: bool):
+    """Pairs inside blocks that the bitmaps allow and that lie in different components.
 
+    With ``closest``, each set gives only the pair whose maps differ least.
+    """
     def allowed(edges: np.ndarray, n: np.ndarray, maps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         lengths = np.diff(edges)
         small = np.flatnonzero(np.repeat(lengths <= signature_tree.LEAF, lengths))
@@ -253,24 +255,42 @@ def _possible_links(percent: int):
             for i, j in signature_tree.candidate_pairs(n[order], maps[order], percent):
                 yield order[i], order[j]
 
+    def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return _pairs(np.minimum(a, b), np.maximum(a, b))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in _blocks(batches):
             n, ids, group = (table.column(c).to_numpy() for c in ("n", "set_id", "component"))
             maps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(n), -1)
-            parity = table.column("parity").to_pylist()
+            parity = [np.frombuffer(p, np.uint64) for p in table.column("parity").to_pylist()]
+            folded = np.zeros((len(n), FOLDED), np.uint64)
+            for r in np.flatnonzero(n > LARGE):
+                folded[r] = _folded(parity[r])
+            least_apart, partner = np.full(len(n), signature_tree.PARITY_BITS + 1), np.zeros(len(n), np.int64)
             for i, j in allowed(edges, n, maps):
                 apart = group[i] != group[j]
                 i, j = i[apart], j[apart]
-                for least, maps_of in ((LARGE, folded), (HUGE, whole)):
+                differ = np.bitwise_count(maps[i] ^ maps[j]).sum(axis=1, dtype=np.int64)
+                for least in (LARGE, HUGE):
                     both = np.flatnonzero((n[i] > least) & (n[j] > least))
                     if len(both):
-                        x, y = (np.stack([maps_of(parity[r]) for r in side[both]]) for side in (i, j))
-                        differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                        x, y = (folded[side[both]] if least == LARGE else np.stack([parity[r] for r in side[both]])
+                                for side in (i, j))
+                        differ[both] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
                         sizes = n[i[both]], n[j[both]]
-                        far = differ > sum(sizes) - 2 * signature_tree.needed_overlap(*sizes, percent)
-                        i, j = np.delete(i, both[far]), np.delete(j, both[far])
-                if len(i):
-                    yield _pairs(np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]))
+                        far = differ[both] > sum(sizes) - 2 * signature_tree.needed_overlap(*sizes, percent)
+                        i, j, differ = (np.delete(v, both[far]) for v in (i, j, differ))
+                if not closest:
+                    yield pairs_of(ids[i], ids[j])
+                    continue
+                for x, y in ((i, j), (j, i)):
+                    order = np.lexsort((differ, x))
+                    first = order[np.diff(x[order], prepend=-1) > 0]
+                    first = first[differ[first] < least_apart[x[first]]]
+                    least_apart[x[first]], partner[x[first]] = differ[first], y[first]
+            if closest:
+                i = np.flatnonzero(least_apart <= signature_tree.PARITY_BITS)
+                yield pairs_of(ids[i], ids[partner[i]])
     return run
 
 
@@ -279,6 +299,34 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.repartition("key", "part").sortWithinPartitions("key", "part")
 
 
+def _hub_parts() -> Column:
+    """The parts of a row's block that it goes to: one by its set, or all for a few sets that connect the parts."""
+    parts = F.ceil(F.coalesce("members", F.lit(1)) / BLOCK_ROWS).cast("int")
+    hub = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / HUBS)) == 0
+    own = F.pmod(F.xxhash64("set_id", F.lit(1)), parts).cast("int")
+    return F.when(hub, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+
+
+def _paired_parts() -> Column:
+    """The same such that any two rows of a block meet: each pair of parts is a block of its own."""
+    parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    mine = F.pmod(F.xxhash64("set_id"), parts).cast("int")
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.least(o, mine) * parts + F.greatest(o, mine))
+
+
+def _similar(docs: DataFrame, sets: DataFrame, possible: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the ``possible`` pairs (a, b) of sets that are similar, by their full sets."""
+    possible = materialise(possible.distinct(), "possible-links")
+    ends = possible.select(F.col("a").alias("set_id")).unionByName(possible.select(F.col("b").alias("set_id"))).distinct()
+    tokens = _full_sets(docs, ends.join(sets, "set_id"), width)
+    tokens = materialise(tokens.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"]), "possible-tokens")
+    common = F.size(F.array_intersect("x.tokens", "y.tokens"))
+    union = F.size("x.tokens") + F.size("y.tokens") - common
+    return (possible.join(tokens.alias("x"), F.col("a") == F.col("x.set_id"))
+            .join(tokens.alias("y"), F.col("b") == F.col("y.set_id"))
+            .where(100 * common >= percent * union).select("a", "b"))
+
+
 def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Return doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -298,15 +346,10 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
     member = materialise(sets.join(shared, "key"), "min-hash-blocks")
     # There is at most one such block for every BLOCK_ROWS sets. Written first, the list has a known size.
     large = materialise(member.where(F.col("members") > BLOCK_ROWS).select("key", "members").distinct(), "large-blocks")
-    parts = F.ceil(F.coalesce("members", F.lit(1)) / BLOCK_ROWS).cast("int")
-    hub = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / HUBS)) == 0
-    own_part = F.pmod(F.xxhash64("set_id", F.lit(1)), parts).cast("int")
     # The shingles of a set are in order, so the first is its min-hash.
     placed = (_full_sets(docs, member, width).withColumn("key", F.element_at("tokens", 1)).join(large, "key", "left")
-              .select("set_id", "key", "tokens", F.explode(
-                  F.when(hub, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))).alias("part")))
+              .select("set_id", "key", "tokens", F.explode(_hub_parts()).alias("part")))
     edges = _in_blocks(placed).mapInArrow(_verified_links(percent), "a bigint, b bigint")
-    edges = materialise(edges, "set-links")
     components = materialise(connected_components(edges), "set-components")
 
     grouped = (summary.where("n > 0").dropDuplicates(["set_id"])
@@ -325,25 +368,26 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE, percent: int = PER
              .where("early AND lo <> hi").groupBy("members", "mark", "lo", "hi").agg(F.min("key").alias("key"))
              .select("key", "members"))
     mixed = materialise(mixed, "mixed-blocks")
-    # Blocks that are too large are cut into parts, and each pair of parts is a block of its own.
-    parts = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    mine = F.pmod(F.xxhash64("set_id"), parts).cast("int")
-    pair_of = F.transform(F.sequence(F.lit(0), parts - 1),
-                          lambda o: F.least(o, mine) * parts + F.greatest(o, mine))
-    rows = (_rows_of_blocks(grouped, mixed)
-            .select("key", "set_id", F.explode(pair_of).alias("part"))
-            .join(grouped.select("set_id", "n", "component", "bitmap", "parity"), "set_id"))
-    possible = materialise(_in_blocks(rows).mapInArrow(_possible_links(percent), "a bigint, b bigint").distinct(),
-                           "possible-links")
-    ends = possible.select(F.col("a").alias("set_id")).unionByName(possible.select(F.col("b").alias("set_id"))).distinct()
-    tokens = _full_sets(docs, ends.join(sets, "set_id"), width)
-    tokens = materialise(tokens.join(ends, "set_id", "left_semi").dropDuplicates(["set_id"]), "possible-tokens")
-    common = F.size(F.array_intersect("x.tokens", "y.tokens"))
-    union = F.size("x.tokens") + F.size("y.tokens") - common
-    late = (possible.join(tokens.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(tokens.alias("y"), F.col("b") == F.col("y.set_id"))
-            .where(100 * common >= percent * union).select("a", "b"))
-    components = connected_components(edges.unionByName(late))
+    placed = materialise(_rows_of_blocks(grouped, mixed), "block-rows")
+    facts = grouped.select("set_id", "n", "bitmap", "parity")
+
+    def possible(rows: DataFrame, parts: Column, components: DataFrame, closest: bool) -> DataFrame:
+        rows = (rows.join(components, F.col("set_id") == F.col("node"), "left")
+                .select("key", "set_id", "members", F.coalesce("component", "set_id").alias("component")))
+        mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+        rows = rows.join(mixed, "key", "left_semi").select("key", "set_id", "component", F.explode(parts).alias("part"))
+        return _in_blocks(rows.join(facts, "set_id")).mapInArrow(_possible_links(percent, closest), "a bigint, b bigint")
+
+    def joined(components: DataFrame) -> DataFrame:
+        return components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+    # Near copies that lie in several components would give a pair for any two of them. One link joins two
+    # components, so in larger blocks each set first tries its closest one; what is still apart then is compared in full.
+    near = possible(placed.where(F.col("members") > signature_tree.LEAF), _hub_parts(), components, closest=True)
+    edges = joined(components).unionByName(_similar(docs, sets, near, width, percent))
+    components = materialise(connected_components(edges), "set-components")
+    rest = possible(placed, _paired_parts(), components, closest=False)
+    components = connected_components(joined(components).unionByName(_similar(docs, sets, rest, width, percent)))
 
     named = (sets.join(components, F.col("set_id") == F.col("node"), "left")
              .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hirelens.llm import (decontamination, exact_dedup, jaccard_join, main_text, mixture, preferences,
                           secret_filter, toxicity, warc)
+from hirelens.llm.components import connected_components
 
 random.seed(3)
 VOCABULARY = ["".join(random.choices("abcdefghij", k=random.randint(2, 7))) for _ in range(400)]
@@ -294,3 +295,34 @@ def test_secret_forest_on_held_out_findings(spark):
     for labelled in (harmless, harmless.limit(0)):
         found = secret_filter.find_secrets(held_out, secret_filter.fit(labelled, trees=3))
         assert found.count() >= 60 and found.where("is_secret").count() == 0
+
+
+def test_jaccard_tries_few_pairs_of_many_near_copies(spark, monkeypatch):
+    tried = []
+
+    def counted(df, name, materialise=jaccard_join.materialise):
+        out = materialise(df, name)
+        tried.extend([out.count()] if name == "possible-links" else [])
+        return out
+    monkeypatch.setattr(jaccard_join, "materialise", counted)
+    base, texts = words(150).split(), []
+    for _ in range(300):
+        copy = list(base)
+        for at in random.sample(range(len(base)), 2):
+            copy[at] = random.choice(VOCABULARY)
+        texts.append(" ".join(copy))
+    assert linked_by_blocks(spark, texts) == linked_by_brute_force(texts)
+    assert sum(tried) < len(texts)
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(10, 40)]
+    star = [(5, i) for i in range(100, 120)]
+    for edges in ([], star, chain + star, [(b, a) for a, b in chain] + [(7, 7), (3, 40), (3, 40)]):
+        root = {v: v for edge in edges if edge[0] != edge[1] for v in edge}
+        for _ in root:
+            for a, b in edges:
+                if a != b:
+                    root[a] = root[b] = min(root[a], root[b])
+        got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+        assert sorted(map(tuple, got)) == sorted(root.items())
